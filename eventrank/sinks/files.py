@@ -61,13 +61,24 @@ def export_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -
     out.write.mode("overwrite").option("header", "true").option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
+# Read-side stand-in for a quoted empty field, mapped back to '' after parsing.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Reads files written by ``export_csv``: an empty field is NULL, a quoted empty field is ''."""
-    return (
+    df = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        out.append(c.alias(f.name))
+    return df.select(*out)

@@ -42,10 +42,12 @@ def ingest_text_stream(spark: SparkSession, source: str, out: str, max_files_per
     run_batches(lines, handle, f"{out}/_checkpoint")
 
 
-def streaming_text_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def streaming_text_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streams the export lines into the typed event table and returns the table after the stream."""
     out = out_dir or output_path(spark, "streaming_text_ingest")
-    ingest_text_stream(spark, source or table_glob(data_dir, "export_lines"), out)
+    ingest_text_stream(spark, source or table_glob(data_dir, "export_lines"), out, max_files_per_trigger)
     return read_batches(spark, out, "events", TYPED_SCHEMA).select(*_names(TYPED_SCHEMA))
 
 
@@ -63,10 +65,12 @@ def ingest_archive_stream(spark: SparkSession, source: str, out: str, max_files_
     run_batches(first_fetch, handle, f"{out}/_checkpoint")
 
 
-def streaming_archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def streaming_archive_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streams fetched archives into the typed event table and returns the table after the stream."""
     out = out_dir or output_path(spark, "streaming_archive_ingest")
-    ingest_archive_stream(spark, source or table_glob(data_dir, "archive_files"), out)
+    ingest_archive_stream(spark, source or table_glob(data_dir, "archive_files"), out, max_files_per_trigger)
     return read_batches(spark, out, "events", ARCHIVE_EVENT_SCHEMA).select(*_names(ARCHIVE_EVENT_SCHEMA))
 
 
@@ -86,8 +90,10 @@ def decode_json_stream(spark: SparkSession, source: str, out: str, max_files_per
     run_batches(records, handle, f"{out}/_checkpoint")
 
 
-def streaming_json_decode(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def streaming_json_decode(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streams connector records through the decoder and returns the decoded good records."""
     out = out_dir or output_path(spark, "streaming_json_decode")
-    decode_json_stream(spark, source or table_glob(data_dir, "event_records"), out)
+    decode_json_stream(spark, source or table_glob(data_dir, "event_records"), out, max_files_per_trigger)
     return read_batches(spark, out, "records", JSON_SCHEMA)

@@ -49,10 +49,12 @@ def upsert_stream(spark: SparkSession, source: str, target: str, max_files_per_t
     run_batches(events, handle, f"{target}/_checkpoint")
 
 
-def streaming_event_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def streaming_event_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streams event versions into the current-events table and returns the table after the stream."""
     out = out_dir or output_path(spark, "streaming_event_upsert")
-    upsert_stream(spark, source or table_glob(data_dir, "world_events"), out)
+    upsert_stream(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger)
     current = read_current(spark, f"{out}/table", schema=WORLD_EVENT_SCHEMA)
     return current if current is not None else spark.createDataFrame([], WORLD_EVENT_SCHEMA)
 
@@ -80,14 +82,18 @@ def _track_first_arrivals(spark: SparkSession, source: str, out: str, max_files:
     run_batches(events, handle, f"{out}/_checkpoint")
 
 
-def streaming_first_seen_events(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def streaming_first_seen_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Passes on each event once, at its first arrival; seen ids persist across restarts."""
     out = out_dir or output_path(spark, "streaming_first_seen_events")
-    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, None)
+    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger)
     return read_batches(spark, out, "first_seen", FIRST_SEEN_SCHEMA).select(*FIRST_SEEN_COLUMNS)
 
 
-def streaming_pair_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def streaming_pair_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running events per year and ordered country pair, each event counted once at its first arrival."""
     out = out_dir or output_path(spark, "streaming_pair_counts")
 
@@ -95,13 +101,18 @@ def streaming_pair_counts(spark: SparkSession, data_dir: str, out_dir: str | Non
         pairs = filter_actors_nonempty(new).groupBy("year", F.col("actor1_country").alias("src"), F.col("actor2_country").alias("dst"))
         write_batch(pairs.agg(F.count(F.lit(1)).alias("n")), out, "pair_counts", batch_id)
 
-    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, None, also=count_pairs)
+    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger, also=count_pairs)
     running = read_batches(spark, out, "pair_counts", PAIR_SCHEMA)
     return running.groupBy("year", "src", "dst").agg(F.sum("n").cast("long").alias("n"))
 
 
 def streaming_daily_counts_late_cutoff(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, days: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    source: str | None = None,
+    days: int = 3,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """On-time first arrivals per event day; late first arrivals go to a side output.
 
@@ -130,6 +141,6 @@ def streaming_daily_counts_late_cutoff(
         done = read_batches(spark, out, "closed_days", CLOSED_SCHEMA, before=batch_id).select("event_day")
         write_batch(closed.join(done, "event_day", "left_anti"), out, "closed_days", batch_id)
 
-    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, None, also=count_days)
+    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger, also=count_days)
     counts = read_batches(spark, out, "day_counts", DAY_SCHEMA)
     return counts.groupBy("event_day").agg(F.sum("n_events").cast("long").alias("n_events"))

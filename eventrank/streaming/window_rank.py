@@ -54,8 +54,10 @@ def current_window_rank(spark: SparkSession, out: str) -> DataFrame:
     return ranks.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
-def streaming_window_rank(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None) -> DataFrame:
+def streaming_window_rank(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Streams the text feed and returns the current ten-day fight-event ranking."""
     out = out_dir or output_path(spark, "streaming_window_rank")
-    rank_window_stream(spark, source or table_glob(data_dir, "export_lines"), out)
+    rank_window_stream(spark, source or table_glob(data_dir, "export_lines"), out, max_files_per_trigger=max_files_per_trigger)
     return current_window_rank(spark, out)
