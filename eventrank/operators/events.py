@@ -103,3 +103,33 @@ def clean_events(world_events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     needed = list(dict.fromkeys(["event_id", *columns, A1, A2, "date_added"]))
     return filter_actors_nonempty(latest_versions(world_events.select(*needed), needed))
+
+
+def project_event_columns(df: DataFrame, columns: Sequence[str], positions: dict | None = None) -> DataFrame:
+    """Selects event columns by name, or, for raw lines split into ``fields``, by position.
+
+    With a ``fields`` array column present, each name is read from its position
+    (``positions`` overrides the default layout) as text; otherwise the named
+    columns are selected as they are.
+    """
+    if "fields" in df.columns:
+        from eventrank.schema import EXPORT_POSITIONS
+
+        pos = positions or EXPORT_POSITIONS
+        return df.select(*[F.get(F.col("fields"), pos[c]).alias(c) for c in columns])
+    return df.select(*columns)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """UNION ALL of batches with the same columns, duplicates kept (matched by name)."""
+    if not batches:
+        raise ValueError("union_batches needs at least one batch")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def limit_events(events: DataFrame, n: int = 100_000, order: Sequence | None = None) -> DataFrame:
+    """Any ``n`` rows, or the first ``n`` under ``order``; the limit is the point of this operator."""
+    return (events.orderBy(*order) if order else events).limit(n)

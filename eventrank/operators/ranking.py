@@ -68,3 +68,12 @@ def top_per_group(df: DataFrame, by: Sequence[str], order, n: int, name: str = "
     """The first ``n`` rows of every group by ``order``, numbered from 1 in ``name``."""
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
+
+
+def attach_vertex_names(ranks: DataFrame, vertices: DataFrame, id_col: str = "vertex_id") -> DataFrame:
+    """Numeric-id scores joined back to names: inner equi-join on ``id_col``.
+
+    ``vertices`` has ``(id_col, name)``.  Ids that collide join every name that
+    carries them, which is why the graph jobs key on names instead.
+    """
+    return ranks.join(vertices, id_col, "inner")

@@ -265,3 +265,25 @@ def qualifying_line_count(spark: SparkSession, out_dir: str) -> int:
     """The qualifying-line count stored by ``recent_conflict_rank_from_archives``."""
     return spark.read.schema("qualifying_lines bigint").json(f"{out_dir}/stats").first()[0]
 
+
+
+def conflict_rank_from_archives(
+    spark: SparkSession, zip_paths, listed_names: DataFrame, as_of: str = "2017-01-01", days: int = 6, rounds: int = 20, reset_prob: float = 0.0001, n: int = 20
+) -> DataFrame:
+    """The archive ranking over zip files on a file system.
+
+    ``listed_names`` has ``archive_name`` (for example the hrefs of
+    ``index_link_extract``).  Only archives of the ``days`` newest listed days up
+    to ``as_of`` are read; their bytes come from the ``binaryFile`` source.
+    """
+    from eventrank.sources.archives import scan_zip_archives
+
+    listed = listed_names.select("archive_name", daily_archive_day(F.col("archive_name")).alias("file_date")).where(
+        F.col("file_date").isNotNull()
+    )
+    chosen = newest_days(listed.distinct(), "file_date", as_of, days).select("archive_name").distinct()
+    archives = scan_zip_archives(spark, zip_paths).withColumn("archive_name", _file_name())
+    batch = archives.join(F.broadcast(chosen), "archive_name", "left_semi").drop("archive_name")
+    edges = conflict_lines(member_lines(batch), exact_width=EXPORT_WIDTH).select("src", "dst")
+    scores = pagerank_fixed(edges, max_iter=rounds, reset_prob=reset_prob)
+    return top_ranked(scores, n).select(F.col("id").alias("country"), "pagerank")

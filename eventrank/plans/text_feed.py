@@ -214,3 +214,16 @@ def approx_feed_distinct_events(spark: SparkSession, data_dir: str, rsd: float =
         F.approx_count_distinct(field("fields", 0), rsd).alias("n_events")
     )
 
+
+
+def conflict_rank_from_tsv(spark: SparkSession, paths, as_of: str, days: int = 10) -> DataFrame:
+    """The text-feed ranking over export files on a file system, chosen by the date in their names.
+
+    One scan reads all paths; files outside the ``days`` days before ``as_of`` are
+    dropped by their file date before any line is split.
+    """
+    from eventrank.sources.export_text import scan_event_tsv
+
+    lines = trailing_days(scan_event_tsv(spark, paths), "file_date", as_of, days)
+    edges = conflict_lines(lines, min_fields=29).select("src", "dst")
+    return sort_ranks(pagerank_threshold(edges, tol=1e-4), ascending=True).select(F.col("id").alias("country"), "pagerank")
