@@ -230,3 +230,40 @@ HASH_ID_COLLISIONS_SQL = (
 SELECT vertex_id, count(*) AS n_countries, list_sort(list(country)) AS countries
 FROM ids GROUP BY vertex_id HAVING count(*) >= 2"""
 )
+
+
+def pair_reciprocity(spark: SparkSession, data_dir: str, root: str = "19") -> DataFrame:
+    """Per year, how much of the fight-event traffic between different countries is answered.
+
+    An ordered pair is reciprocated when the reverse pair also occurs in the same
+    year.  ``n_pairs`` and ``n_events`` count the pairs and events between
+    different countries; ``n_reciprocated_pairs`` and ``reciprocated_events``
+    count those whose reverse pair exists; ``share`` is the event share.
+    """
+    events = drop_self_loops(_clean(spark, data_dir, ["year", "event_root_code"]).where(F.col("event_root_code") == F.lit(root)))
+    w = weighted_edges(project_edges(events, by=["year"]), by=["year"])
+    reverse = w.select("year", F.col("dst").alias("src"), F.col("src").alias("dst")).withColumn("_back", F.lit(True))
+    marked = w.join(reverse, ["year", "src", "dst"], "left")
+    answered = F.col("_back").isNotNull()
+    out = marked.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.sum("n").cast("long").alias("n_events"),
+        F.count(F.when(answered, 1)).alias("n_reciprocated_pairs"),
+        F.coalesce(F.sum(F.when(answered, F.col("n"))), F.lit(0)).cast("long").alias("reciprocated_events"),
+    )
+    return out.withColumn("share", F.col("reciprocated_events") / F.col("n_events"))
+
+
+PAIR_RECIPROCITY_SQL = (
+    "WITH"
+    + CLEAN_EVENTS
+    + """,
+w AS (SELECT year, actor1_country AS src, actor2_country AS dst, count(*) AS n FROM clean
+      WHERE event_root_code = '19' AND actor1_country <> actor2_country GROUP BY 1, 2, 3),
+m AS (SELECT w.*, EXISTS (SELECT 1 FROM w b WHERE b.year = w.year AND b.src = w.dst AND b.dst = w.src) AS back FROM w)
+SELECT year, count(*) AS n_pairs, CAST(sum(n) AS BIGINT) AS n_events,
+       count(*) FILTER (WHERE back) AS n_reciprocated_pairs,
+       CAST(coalesce(sum(n) FILTER (WHERE back), 0) AS BIGINT) AS reciprocated_events,
+       coalesce(sum(n) FILTER (WHERE back), 0) / sum(n) AS share
+FROM m GROUP BY year"""
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrank.functions.scalars import display_rank
@@ -409,3 +409,34 @@ r(k, id, score) AS (
 last AS (SELECT id, score FROM r WHERE k = 20)
 SELECT id AS country, score * count(*) OVER () / sum(score) OVER () AS pagerank FROM last"""
 )
+
+
+def country_rank_streaks(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Runs of consecutive years each country spends in the top ``top`` fight-event positions.
+
+    One row per country and run: first and last year of the run, its length and
+    the best position reached in it.  Years are consecutive calendar years; a
+    year without a graph breaks a run.
+    """
+    ranked = scores_by(_fight_edges(spark, data_dir, ["year"]), ["year"]).where(F.col("ranking") < top)
+    w = Window.partitionBy("country").orderBy("year")
+    runs = ranked.withColumn("_run", F.col("year") - F.row_number().over(w))
+    return runs.groupBy("country", "_run").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count(F.lit(1)).alias("n_years"),
+        F.min("ranking").alias("best_ranking"),
+    ).drop("_run")
+
+
+COUNTRY_RANK_STREAKS_SQL = (
+    _FIGHT_EDGES
+    + """,
+edges AS (SELECT year AS g, actor1_country AS src, actor2_country AS dst FROM clean WHERE event_root_code = '19'),"""
+    + sql_parts.threshold_pagerank()
+    + """,
+topr AS (SELECT g AS year, id AS country, ranking FROM ranked WHERE ranking < 20),
+runs AS (SELECT *, year - row_number() OVER (PARTITION BY country ORDER BY year) AS run FROM topr)
+SELECT country, min(year) AS first_year, max(year) AS last_year, count(*) AS n_years, min(ranking) AS best_ranking
+FROM runs GROUP BY country, run"""
+)

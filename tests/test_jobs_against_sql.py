@@ -21,6 +21,7 @@ CHEAP = [
     (graph_profiles.top_targets_per_source, graph_profiles.TOP_TARGETS_PER_SOURCE_SQL),
     (graph_profiles.country_vertex_ids, graph_profiles.COUNTRY_VERTEX_IDS_SQL),
     (graph_profiles.hash_id_collisions, graph_profiles.HASH_ID_COLLISIONS_SQL),
+    (graph_profiles.pair_reciprocity, graph_profiles.PAIR_RECIPROCITY_SQL),
     (event_quality.code_hierarchy_rollup, event_quality.CODE_HIERARCHY_ROLLUP_SQL),
     (event_quality.event_version_history, event_quality.EVENT_VERSION_HISTORY_SQL),
     (event_quality.dirty_country_codes, event_quality.DIRTY_COUNTRY_CODES_SQL),
@@ -56,6 +57,7 @@ RANKINGS = [
     (rankings.conflict_rank_from_table, rankings.CONFLICT_RANK_FROM_TABLE_SQL),
     (rankings.pagerank_fixed_rounds, rankings.PAGERANK_FIXED_ROUNDS_SQL),
     (rankings.rank_movers, rankings.RANK_MOVERS_SQL),
+    (rankings.country_rank_streaks, rankings.COUNTRY_RANK_STREAKS_SQL),
 ]
 
 
