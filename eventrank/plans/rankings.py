@@ -154,18 +154,18 @@ def all_family_reports(spark: SparkSession, data_dir: str, current: int = 2016,
     """The labelled two-year top-300 report of every root family, all families in one PageRank loop.
 
     Writes one JSON report per family (a folder per ``event_root_code``) and returns them read back.
+    The root list has at most one row per two-character code, so it is broadcast.
     """
     out = out_dir or output_path(spark, "all_family_reports")
     world = _world(spark, data_dir)
     needed = ["event_id", "sqldate", "year", "actor1_country", "actor2_country", "event_code", "date_added"]
-    roots = world.select("event_root_code").distinct()
+    roots = world.select(F.col("event_root_code").alias("family")).where(F.length("family") == 2).distinct()
     events = latest_versions(world.select(*needed), needed)
     chosen = drop_self_loops(filter_actors_not_null(filter_years(events, [current, previous])))
-    # Each event joins the families whose root prefixes its code: at most one per event.
-    fam = chosen.join(
-        F.broadcast(roots.withColumnRenamed("event_root_code", "family")),
-        F.col("event_code").startswith(F.col("family")),
-    ).select("family", *EXTRACT_COLUMNS)
+    # A two-character root prefixes a code exactly when it equals the code's first
+    # two characters, so families attach by an equi-join with the (small) root list.
+    fam = chosen.withColumn("family", F.substring("event_code", 1, 2)).join(F.broadcast(roots), "family", "left_semi")
+    fam = fam.select("family", *EXTRACT_COLUMNS)
     fam = _cap_per_group(fam, "family", TWO_YEAR_CAP)
     stored = materialize_extract(fam, f"{out}/extract", partition_by=("family", "year"))
     ranked = scores_by(project_edges(stored, by=["family", "year"]), ["family", "year"])
@@ -191,10 +191,13 @@ def all_family_reports(spark: SparkSession, data_dir: str, current: int = 2016,
             "description",
         )
     )
-    report.write.mode("overwrite").partitionBy("event_root_code").option("ignoreNullFields", "false").json(f"{out}/reports")
+    # One folder per family; the code also stays inside each row, because a
+    # folder name such as "01" would be read back as a number.
+    report = report.withColumn("family", F.col("event_root_code"))
+    report.write.mode("overwrite").partitionBy("family").option("ignoreNullFields", "false").json(f"{out}/reports")
     schema = (
-        f"country string, rank{current} bigint, pagerank{current} double, rank{previous} bigint, "
-        f"pagerank{previous} double, description string, event_root_code string"
+        f"event_root_code string, country string, rank{current} bigint, pagerank{current} double, "
+        f"rank{previous} bigint, pagerank{previous} double, description string"
     )
     back = spark.read.schema(schema).json(f"{out}/reports")
     return back.select("event_root_code", "country", f"rank{current}", f"pagerank{current}", f"rank{previous}", f"pagerank{previous}", "description")
@@ -440,3 +443,55 @@ runs AS (SELECT *, year - row_number() OVER (PARTITION BY country ORDER BY year)
 SELECT country, min(year) AS first_year, max(year) AS last_year, count(*) AS n_years, min(ranking) AS best_ranking
 FROM runs GROUP BY country, run"""
 )
+
+ALL_FAMILY_REPORTS_SQL = (
+    "WITH RECURSIVE"
+    + sql_parts.LATEST_EVENTS
+    + """,
+roots AS (SELECT DISTINCT event_root_code AS family FROM world_events WHERE length(event_root_code) = 2),
+ext AS (
+  SELECT r.family, l.event_id, l.sqldate, l.year, l.actor1_country, l.actor2_country
+  FROM latest l JOIN roots r ON starts_with(l.event_code, r.family)
+  WHERE l.year IN (2015, 2016) AND l.actor1_country IS NOT NULL AND l.actor2_country IS NOT NULL
+    AND l.actor1_country <> l.actor2_country
+),
+edges AS (SELECT family || ':' || year AS g, actor1_country AS src, actor2_country AS dst FROM ext),"""
+    + sql_parts.threshold_pagerank()
+    + """,
+split AS (SELECT split_part(g, ':', 1) AS family, CAST(split_part(g, ':', 2) AS INTEGER) AS year, id, pagerank, ranking FROM ranked),
+cmp AS (
+  SELECT c.family, c.id AS country, c.pagerank AS pagerank2016, c.ranking AS ranking2016,
+         p.pagerank AS pagerank2015, p.ranking AS ranking2015,
+         row_number() OVER (PARTITION BY c.family ORDER BY c.ranking, c.id) AS pos
+  FROM split c JOIN split p ON c.family = p.family AND c.id = p.id AND c.year = 2016 AND p.year = 2015
+),
+lookup_lines AS (
+  SELECT line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS text
+  FROM code_file WHERE line_no > (SELECT min(line_no) FROM code_file)
+),
+lookup AS (
+  SELECT trim(text[1:strpos(text, chr(9)) - 1]) AS event_code,
+         arg_max(text[strpos(text, chr(9)) + 1:], line_no) AS description
+  FROM lookup_lines WHERE text <> '' AND strpos(text, chr(9)) > 0 GROUP BY 1
+)
+SELECT family AS event_root_code, country, ranking2016 + 1 AS rank2016, pagerank2016, ranking2015 + 1 AS rank2015,
+       pagerank2015, lookup.description
+FROM cmp LEFT JOIN lookup ON lookup.event_code = cmp.family WHERE pos <= 300"""
+)
+
+JSON_TWO_YEAR_RANKING_SQL = (
+    """WITH RECURSIVE
+ok AS (SELECT payload FROM event_records WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+rec AS (
+  SELECT json_extract_string(payload, '$.Year') AS year_text,
+         json_extract_string(payload, '$.Actor1CountryCode') AS a1,
+         json_extract_string(payload, '$.Actor2CountryCode') AS a2
+  FROM ok
+),
+edges AS (SELECT CAST(year_text AS INTEGER) AS g, a1 AS src, a2 AS dst FROM rec
+          WHERE a1 IS NOT NULL AND a2 IS NOT NULL AND year_text IN ('2015', '2016')),"""
+    + sql_parts.threshold_pagerank()
+    + """
+SELECT c.id AS country, c.pagerank AS pagerank2016, c.ranking AS ranking2016, p.pagerank AS pagerank2015, p.ranking AS ranking2015
+FROM ranked c JOIN ranked p ON c.id = p.id AND c.g = 2016 AND p.g = 2015"""
+)

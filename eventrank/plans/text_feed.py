@@ -13,6 +13,7 @@ from eventrank.functions.scalars import file_date_of_path
 from eventrank.operators.days import missing_days, trailing_days
 from eventrank.operators.pagerank import pagerank_threshold
 from eventrank.operators.ranking import rank_positions, sort_ranks
+from eventrank.plans import sql_parts
 from eventrank.schema import EXPORT_POSITIONS, EXPORT_WIDTH
 from eventrank.session import output_path
 from eventrank.sources.export_text import conflict_lines, field, parse_export_lines, with_fields
@@ -227,3 +228,24 @@ def conflict_rank_from_tsv(spark: SparkSession, paths, as_of: str, days: int = 1
     lines = trailing_days(scan_event_tsv(spark, paths), "file_date", as_of, days)
     edges = conflict_lines(lines, min_fields=29).select("src", "dst")
     return sort_ranks(pagerank_threshold(edges, tol=1e-4), ascending=True).select(F.col("id").alias("country"), "pagerank")
+
+
+RECENT_CONFLICT_RANK_FROM_TEXT_SQL = (
+    f"""WITH RECURSIVE
+l AS (SELECT {_FILE_DATE_SQL} AS d, string_split(line, chr(9)) AS f FROM export_lines),
+edges AS (SELECT 0 AS g, f[8] AS src, f[18] AS dst FROM l
+          WHERE d BETWEEN DATE '2016-12-22' AND DATE '2016-12-31' AND len(f) >= 29
+            AND f[8] <> '' AND f[18] <> '' AND f[29] = '19'),"""
+    + sql_parts.threshold_pagerank()
+    + "\nSELECT id AS country, pagerank FROM ranked"
+)
+
+ROLLING_CONFLICT_RANK_SQL = (
+    f"""WITH RECURSIVE
+l AS (SELECT {_FILE_DATE_SQL} AS d, string_split(line, chr(9)) AS f FROM export_lines),
+days AS (SELECT DISTINCT d AS window_end FROM l WHERE d IS NOT NULL),
+edges AS (SELECT w.window_end AS g, f[8] AS src, f[18] AS dst FROM l JOIN days w ON l.d BETWEEN w.window_end - 9 AND w.window_end
+          WHERE len(f) >= 29 AND f[8] <> '' AND f[18] <> '' AND f[29] = '19'),"""
+    + sql_parts.threshold_pagerank()
+    + "\nSELECT g AS window_end, id AS country, pagerank, ranking FROM ranked"
+)

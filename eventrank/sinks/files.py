@@ -21,7 +21,9 @@ def materialize_extract(df: DataFrame, target: str, partition_by: Sequence[str]
     partitions can be pruned by year.
     """
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
-    stored = df.sparkSession.read.parquet(target)
+    # Reading with the written schema keeps partition values as their own type
+    # (a code such as "01" stays text instead of being inferred as a number).
+    stored = df.sparkSession.read.schema(df.schema).parquet(target)
     return stored.select(*df.columns)
 
 

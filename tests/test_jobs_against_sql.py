@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventrank.plans import archive_feed, code_labels, event_quality, graph_profiles, rankings, text_feed
+from eventrank.plans import archive_feed, code_labels, event_quality, graph_profiles, json_feed, rankings, text_feed
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -44,6 +44,8 @@ CHEAP = [
     (code_labels.code_lookup_load, code_labels.CODE_LOOKUP_LOAD_SQL),
     (code_labels.event_code_labels, code_labels.EVENT_CODE_LABELS_SQL),
     (code_labels.unknown_event_codes, code_labels.UNKNOWN_EVENT_CODES_SQL),
+    (json_feed.json_record_decode, json_feed.JSON_RECORD_DECODE_SQL),
+    (json_feed.json_year_forms, json_feed.JSON_YEAR_FORMS_SQL),
 ]
 
 RANKINGS = [
@@ -58,6 +60,10 @@ RANKINGS = [
     (rankings.pagerank_fixed_rounds, rankings.PAGERANK_FIXED_ROUNDS_SQL),
     (rankings.rank_movers, rankings.RANK_MOVERS_SQL),
     (rankings.country_rank_streaks, rankings.COUNTRY_RANK_STREAKS_SQL),
+    (rankings.all_family_reports, rankings.ALL_FAMILY_REPORTS_SQL),
+    (rankings.json_two_year_ranking, rankings.JSON_TWO_YEAR_RANKING_SQL),
+    (text_feed.recent_conflict_rank_from_text, text_feed.RECENT_CONFLICT_RANK_FROM_TEXT_SQL),
+    (text_feed.rolling_conflict_rank, text_feed.ROLLING_CONFLICT_RANK_SQL),
 ]
 
 
