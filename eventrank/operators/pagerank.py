@@ -97,13 +97,9 @@ class _Graphs:
         self.parts = max(2, math.ceil(n_links / LINK_ROWS_PER_PARTITION))
         # Both sides of the round's join share one partitioning, so the join
         # reads them in place.
-        # The cached copy keeps its hash partitioning, which a checkpoint does not
-        # record, so rounds join it without re-shuffling; a lost block is rebuilt
-        # from the checkpoint files.
-        self.links = cut_lineage(links).repartition(self.parts, *keys, "src").cache()
-
-    def release(self) -> None:
-        self.links.unpersist()
+        # Rounds read the links hash partitioned on the source; the exchange that
+        # places them is the same in every round of a job and is reused.
+        self.links = cut_lineage(links).repartition(self.parts, *keys, "src")
 
     def _place(self, df: DataFrame, col: str) -> DataFrame:
         return df.repartition(self.parts, *self.keys, col)
@@ -114,33 +110,50 @@ class _Graphs:
         )
         return cut_lineage(self._place(state, "id"))
 
-    def spread(self, state: DataFrame, reset_prob: float, send_above: float | None = None, fixed: bool = False) -> DataFrame:
-        """One round: every vertex sends along its links and each target sums what arrives.
+    def spread_rounds(self, state: DataFrame, rounds: int, reset_prob: float, send_above: float | None = None, fixed: bool = False) -> DataFrame:
+        """``rounds`` rounds in which every vertex sends along its links and each target sums what arrives.
+
+        Threshold rounds (``fixed`` false): vertices whose ``delta`` exceeds
+        ``send_above`` send ``delta * p``; the new delta is ``(1-a)`` times what
+        arrives and is added to the score.  Fixed rounds: every vertex sends
+        ``score * p`` and the new score is ``a + (1-a) * received``.  The self link
+        carries each vertex's previous score into the aggregation.
 
-        Threshold round (``fixed`` false): vertices whose ``delta`` exceeds
-        ``send_above`` send it, and the new delta is added to the score.  Fixed
-        round: every vertex sends its score and the new score is ``a + (1-a) *
-        received``.
+        The rounds are chained common table expressions of one SQL statement, so
+        the multi-round plan is analysed once rather than once per DataFrame call.
+        The state arrives hash partitioned on (group, id) and each round
+        repartitions on (group, target), so a round costs one shuffle.
         """
-        keys = self.keys
-        # The state arrives hash partitioned on (group, id) and the links on
-        # (group, src) with the same number of partitions, so the join reads
-        # both in place; the only exchange of a round is the one on the target.
-        joined = state.withColumnRenamed("id", "src").join(self.links.hint("shuffle_hash"), [*keys, "src"])
+        keys = [f"`{k}`" for k in self.keys]
+        lk = "".join(f"l.{k}, " for k in keys)
+        on = " AND ".join([f"s.{k} = l.{k}" for k in keys] + ["s.id = l.src"])
+        group = ", ".join([*keys, "dst"])
+        keep = 1.0 - reset_prob
         if fixed:
-            sent = F.when(~F.col("own"), F.col("score") * F.col("p"))
+            sent = "CASE WHEN NOT own THEN score * p END"
         else:
-            sent = F.when(~F.col("own") & (F.col("delta") > F.lit(send_above)), F.col("delta") * F.col("p"))
-        grouped = joined.repartition(self.parts, *keys, "dst")
-        agg = (
-            grouped.groupBy(*keys, "dst")
-            .agg(F.max(F.when(F.col("own"), F.col("score"))).alias("_score"), F.sum(sent).alias("_in"))
-        )
-        received = F.lit(1.0 - reset_prob) * F.coalesce(F.col("_in"), F.lit(0.0))
-        if fixed:
-            new_score = F.lit(reset_prob) + received
-            return agg.select(*keys, F.col("dst").alias("id"), new_score.alias("score"), (new_score - F.col("_score")).alias("delta"))
-        return agg.select(*keys, F.col("dst").alias("id"), (F.col("_score") + received).alias("score"), received.alias("delta"))
+            sent = f"CASE WHEN NOT own AND delta > {float(send_above)!r}D THEN delta * p END"
+        ctes = []
+        prev = "{state}"
+        for i in range(rounds):
+            received = f"{keep!r}D * coalesce(sum({sent}), 0.0D)"
+            if fixed:
+                score = f"{float(reset_prob)!r}D + {received}"
+                delta = f"{score} - max(CASE WHEN own THEN score END)"
+            else:
+                score = f"max(CASE WHEN own THEN score END) + {received}"
+                delta = received
+            moved = (
+                f"SELECT /*+ REPARTITION({self.parts}, {group}), SHUFFLE_HASH(l) */ {lk}l.dst, l.p, l.own, s.score, s.delta "
+                f"FROM {prev} s JOIN {{links}} l ON {on}"
+            )
+            ctes.append(
+                f"r{i} AS (SELECT {''.join(k + ', ' for k in keys)}dst AS id, {score} AS score, {delta} AS delta "
+                f"FROM ({moved}) m GROUP BY {group})"
+            )
+            prev = f"r{i}"
+        query = "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM {prev}"
+        return state.sparkSession.sql(query, state=state, links=self.links)
 
 
 def _normalized(scores: DataFrame, by: Sequence[str], col: str = "pagerank") -> DataFrame:
@@ -182,11 +195,9 @@ def pagerank_threshold(
         while state.where(F.col("delta") > F.lit(tol)).take(1):
             if rounds >= max_rounds:
                 raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
-            for _ in range(ROUNDS_PER_JOB):
-                state = graphs.spread(state, reset_prob, send_above=tol)
+            state = graphs.spread_rounds(state, ROUNDS_PER_JOB, reset_prob, send_above=tol)
             rounds += ROUNDS_PER_JOB
             state = cut_lineage(state)
-    graphs.release()
     return _finish(state, by, normalize)
 
 
@@ -208,11 +219,9 @@ def pagerank_fixed(
         done = 0
         while done < max_iter:
             step = min(ROUNDS_PER_JOB, max_iter - done)
-            for _ in range(step):
-                state = graphs.spread(state, reset_prob, fixed=True)
+            state = graphs.spread_rounds(state, step, reset_prob, fixed=True)
             done += step
             state = cut_lineage(state)
-    graphs.release()
     return _finish(state, by, normalize)
 
 
@@ -245,11 +254,9 @@ def pagerank_fixed_point(
                 break
             if rounds >= max_rounds:
                 raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
-            for _ in range(ROUNDS_PER_JOB):
-                state = graphs.spread(state, reset_prob, send_above=-1.0)
+            state = graphs.spread_rounds(state, ROUNDS_PER_JOB, reset_prob, send_above=-1.0)
             rounds += ROUNDS_PER_JOB
             state = cut_lineage(state)
-    graphs.release()
     return _finish(state, by, False)
 
 
