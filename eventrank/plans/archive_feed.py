@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from eventrank.functions.scalars import archive_name, yyyymmdd_to_date
 from eventrank.operators.days import latest_available_days as newest_days
+from eventrank.operators.graph import weighted_edges
 from eventrank.operators.pagerank import pagerank_fixed
 from eventrank.operators.ranking import top_ranked
 from eventrank.schema import EXPORT_WIDTH
-from eventrank.session import output_path
+from eventrank.session import cut_lineage, output_path
 from eventrank.sinks.runs import new_run, read_committed
 from eventrank.sources.archives import member_lines, unpack_archives
 from eventrank.sources.export_text import conflict_lines, parse_export_lines
@@ -253,11 +254,13 @@ def recent_conflict_rank_from_archives(
     )
     batch = _keep_ids(archives, latest_fetch_ids(wanted), "file_id")
     lines = member_lines(batch)
-    edges = conflict_lines(lines, exact_width=EXPORT_WIDTH).select("src", "dst")
-    counted = edges.count()
+    # Archives are unpacked once: the weighted pairs are stored, and both the line
+    # count and PageRank read them.
+    pairs = cut_lineage(weighted_edges(conflict_lines(lines, exact_width=EXPORT_WIDTH).select("src", "dst")))
+    counted = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     log.info("recent_conflict_rank_from_archives: %d qualifying lines", counted)
     spark.createDataFrame([(counted,)], "qualifying_lines bigint").write.mode("overwrite").json(f"{out}/stats")
-    scores = pagerank_fixed(edges, max_iter=rounds, reset_prob=reset_prob)
+    scores = pagerank_fixed(pairs, max_iter=rounds, reset_prob=reset_prob, weight="n")
     return top_ranked(scores, n).select(F.col("id").alias("country"), "pagerank")
 
 

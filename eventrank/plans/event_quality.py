@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from eventrank.functions.scalars import is_clean_country, yyyymmdd_to_date
 from eventrank.operators.events import clean_events, first_versions, latest_versions
 from eventrank.operators.topn import newest_rows
-from eventrank.plans.rankings import TWO_YEAR_CAP, two_year_extract
+from eventrank.plans.rankings import TWO_YEAR_CAP, store_capped_extract, two_year_candidates
 from eventrank.plans.sql_parts import CLEAN_EVENTS, LATEST_EVENTS
 from eventrank.schema import WORLD_EVENT_COLUMNS
 from eventrank.session import output_path
-from eventrank.sinks.files import export_csv, materialize_extract, read_csv
+from eventrank.sinks.files import export_csv, read_csv
 from eventrank.sinks.versions import merge_into
 from eventrank.sources.tables import read_table
 
@@ -177,8 +177,8 @@ ORDER BY sqldate DESC, event_id DESC LIMIT 20000000"""
 def extract_materialize(spark: SparkSession, data_dir: str, code: str = "061", years: Sequence[int] = (2015, 2016), out_dir: str | None = None) -> DataFrame:
     """Stores the two-year extract of one exact code as a table partitioned by year and returns it."""
     out = out_dir or output_path(spark, "extract_materialize")
-    extract = two_year_extract(_world(spark, data_dir), code, "exact", list(years), TWO_YEAR_CAP)
-    return materialize_extract(extract, out)
+    candidates = two_year_candidates(_world(spark, data_dir), code, "exact", list(years))
+    return store_capped_extract(candidates, out, TWO_YEAR_CAP)
 
 
 EXTRACT_MATERIALIZE_SQL = (

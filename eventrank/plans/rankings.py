@@ -54,10 +54,29 @@ def scores_by(edges: DataFrame, by: Sequence[str], tol: float = 1e-4) -> DataFra
 
 def two_year_extract(world_events: DataFrame, code: str, match: str, years: Sequence[int], cap: int | None) -> DataFrame:
     """Latest versions of the years' events with the code test, both countries non-NULL and different, capped newest first."""
+    return newest_rows(two_year_candidates(world_events, code, match, years), cap)
+
+
+def two_year_candidates(world_events: DataFrame, code: str, match: str, years: Sequence[int]) -> DataFrame:
+    """The two-year extract before the newest-N cap."""
     needed = ["event_id", "sqldate", "year", "actor1_country", "actor2_country", "event_code", "event_root_code", "date_added"]
     events = latest_versions(world_events.select(*needed), needed)
     chosen = drop_self_loops(filter_actors_not_null(filter_years(events, years))).where(code_predicate(code, match))
-    return newest_rows(chosen.select(*EXTRACT_COLUMNS), cap)
+    return chosen.select(*EXTRACT_COLUMNS)
+
+
+def store_capped_extract(candidates: DataFrame, target: str, cap: int | None) -> DataFrame:
+    """Stores the extract partitioned by year, with the newest-N cap applied, and returns it.
+
+    The candidates are written first, so the events are read once; the cap is
+    then computed on the stored extract, and only when it cuts rows is the
+    capped extract written to ``target``/capped.
+    """
+    stored = materialize_extract(candidates, f"{target}/all")
+    capped = newest_rows(stored, cap)
+    if capped is stored:
+        return stored
+    return materialize_extract(capped, f"{target}/capped")
 
 
 def rank_two_years(extract: DataFrame, current: int, previous: int) -> DataFrame:
@@ -78,8 +97,8 @@ def two_year_ranking(
 ) -> DataFrame:
     """Stores the two-year extract by year, ranks both years and stores the five-column table."""
     out = out_dir or output_path(spark, "two_year_ranking")
-    extract = two_year_extract(_world(spark, data_dir), code, match, [current, previous], cap)
-    stored = materialize_extract(extract, f"{out}/extract")
+    candidates = two_year_candidates(_world(spark, data_dir), code, match, [current, previous])
+    stored = store_capped_extract(candidates, f"{out}/extract", cap)
     return write_rank_table(rank_two_years(stored, current, previous), f"{out}/ranking", current, previous)
 
 

@@ -63,3 +63,12 @@ def test_extract_cap_cuts_older_rows_first(spark, sf001, scratch):
     full = rankings.two_year_extract(read_table(spark, sf001, "world_events"), "19", "root", [2015, 2016], None).collect()
     expected = sorted(full, key=lambda r: (-r["sqldate"], -r["event_id"]))[:100]
     assert_same_rows(capped, expected)
+
+
+def test_stored_extract_with_a_cutting_cap(spark, sf001, scratch):
+    candidates = rankings.two_year_candidates(read_table(spark, sf001, "world_events"), "19", "root", [2015, 2016])
+    full = candidates.collect()
+    stored = rankings.store_capped_extract(candidates, f"{scratch}/extract", 250).collect()
+    expected = sorted(full, key=lambda r: (-r["sqldate"], -r["event_id"]))[:250]
+    assert_same_rows(stored, expected)
+    assert_same_rows(rankings.store_capped_extract(candidates, f"{scratch}/whole", None).collect(), full)
