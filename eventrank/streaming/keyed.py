@@ -16,15 +16,20 @@ from eventrank.functions.scalars import yyyymmdd_to_date
 from eventrank.operators.events import filter_actors_nonempty, first_versions
 from eventrank.plans.event_quality import late_after, latest_event_rows
 from eventrank.schema import WORLD_EVENT_COLUMNS, WORLD_EVENT_SCHEMA
-from eventrank.session import output_path
+from eventrank.session import cut_lineage, output_path
 from eventrank.sinks.versions import merge_into, read_current
 from eventrank.streaming.common import read_batches, read_stream, run_batches, table_glob, write_batch
 
 FIRST_SEEN_COLUMNS = ["event_id", "date_added", "sqldate", "actor1_country", "actor2_country", "event_code", "num_mentions"]
 FIRST_SEEN_SCHEMA = (
     "event_id bigint, date_added timestamp, sqldate int, actor1_country string, actor2_country string, "
-    "event_code string, num_mentions int, year int"
+    "event_code string, num_mentions int, year int, id_block bigint"
 )
+# Event ids per block of the first-arrival log.  A micro-batch reads back only
+# the blocks its own event ids fall in, so the check against earlier batches
+# grows with the batch, not with the history.
+ID_BLOCK = 1_000_000
+PROGRESS_SCHEMA = "newest_added timestamp"
 PAIR_SCHEMA = "year int, src string, dst string, n bigint"
 DAY_SCHEMA = "event_day date, n_events bigint"
 LATE_SCHEMA = "event_id bigint, sqldate int, date_added timestamp"
@@ -62,22 +67,25 @@ def streaming_event_upsert(
 def _new_first_arrivals(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Events of the batch never seen in an earlier batch, each as its earliest version in the batch."""
     cols = [c for c in FIRST_SEEN_COLUMNS if c != "event_id"] + ["year"]
-    first = first_versions(batch.select("event_id", *cols), cols)
-    seen = read_batches(spark, out, "first_seen", FIRST_SEEN_SCHEMA, before=batch_id).select("event_id")
-    return first.join(seen, "event_id", "left_anti").select("event_id", *cols)
+    first = first_versions(batch.select("event_id", *cols), cols).withColumn("id_block", F.floor(F.col("event_id") / ID_BLOCK))
+    first = cut_lineage(first)
+    # The distinct blocks of one batch: at most one row per million event ids.
+    blocks = [r[0] for r in first.select("id_block").distinct().collect()]
+    seen = read_batches(spark, out, "first_seen", FIRST_SEEN_SCHEMA, before=batch_id)
+    seen = seen.where(F.col("id_block").isin(blocks)).select("id_block", "event_id")
+    return first.join(seen, ["id_block", "event_id"], "left_anti").select("event_id", *cols, "id_block")
 
 
 def _track_first_arrivals(spark: SparkSession, source: str, out: str, max_files: int | None, also=None) -> None:
     events = read_stream(spark, source, WORLD_EVENT_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_first_arrivals(spark, batch, out, batch_id).cache()
-        try:
-            write_batch(new, out, "first_seen", batch_id)
-            if also is not None:
-                also(new, batch_id)
-        finally:
-            new.unpersist()
+        new = cut_lineage(_new_first_arrivals(spark, batch, out, batch_id))
+        write_batch(new, out, "first_seen", batch_id, ("id_block",))
+        newest = batch.agg(F.max("date_added").alias("newest_added"))
+        write_batch(newest, out, "progress", batch_id)
+        if also is not None:
+            also(new, batch_id)
 
     run_batches(events, handle, f"{out}/_checkpoint")
 
@@ -129,8 +137,8 @@ def streaming_daily_counts_late_cutoff(
         write_batch(new.where(late).select("event_id", "sqldate", "date_added"), out, "late", batch_id)
         on_time = new.where(~late).groupBy(day.alias("event_day")).agg(F.count(F.lit(1)).alias("n_events"))
         write_batch(on_time.where(F.col("event_day").isNotNull()), out, "day_counts", batch_id)
-        seen = read_batches(spark, out, "first_seen", FIRST_SEEN_SCHEMA, before=batch_id + 1)
-        newest = seen.agg(F.max("date_added")).first()[0]
+        # The newest arrival so far, from one row per batch.
+        newest = read_batches(spark, out, "progress", PROGRESS_SCHEMA, before=batch_id + 1).agg(F.max("newest_added")).first()[0]
         if newest is None:
             return
         totals = read_batches(spark, out, "day_counts", DAY_SCHEMA, before=batch_id + 1).groupBy("event_day").agg(
