@@ -53,18 +53,25 @@ LINK_ROWS_PER_PARTITION = 200_000
 
 @contextmanager
 def _static_plans(spark) -> Iterator[None]:
-    """Plans the loop's rounds once, without adaptive re-planning, then restores the setting.
+    """Plans the loop's rounds once and cheaply, then restores the session settings.
 
-    A round moves a few rows per vertex; adaptive execution would re-optimise the
-    whole multi-round plan after every stage and gains nothing on data this small.
+    A round moves a few rows per vertex.  Adaptive execution would re-optimise
+    the whole multi-round plan after every stage, and constraint propagation
+    (which only adds not-null filters here) grows faster than the plan; neither
+    gains anything on data this small.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.constraintPropagation.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _check_reset(reset_prob: float) -> None:
