@@ -25,9 +25,9 @@ def _pick_version(events: DataFrame, columns: Sequence[str] | None, key: str, or
     if order not in cols:
         cols.append(order)
     picker = F.max_by if newest else F.min_by
-    # Ties in ``order`` only occur between exact copies, so the pick is deterministic.
-    # The struct carries every kept column; ``order`` also sorts first within it so the
-    # choice stays stable for copies that differ nowhere.
+    # The struct carries every kept column.  Rows that tie on (key, order) are
+    # exact copies, so whichever of them is picked gives the same values, also
+    # when a lost task is recomputed.
     value = F.struct(*[F.col(c) for c in cols])
     picked = events.groupBy(key).agg(picker(value, F.col(order)).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in cols])
