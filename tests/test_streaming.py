@@ -103,3 +103,25 @@ def test_window_rank_runs(spark, sf001, scratch):
     ranks = window_rank.streaming_window_rank(spark, sf001, out_dir=f"{scratch}/w").collect()
     assert ranks and len({r["window_end"] for r in ranks}) == 1
     assert sorted(r["ranking"] for r in ranks) == list(range(len(ranks)))
+
+
+def test_window_rank_over_batches_equals_batch(spark, sf001, scratch):
+    from eventrank.operators.pagerank import pagerank_threshold
+    from eventrank.operators.ranking import rank_positions
+    from eventrank.sources.export_text import conflict_lines, field
+
+    lines = read_table(spark, sf001, "export_lines")
+    mid = lines.agg(F.percentile_approx("line_id", 0.5)).first()[0]
+    parts = land(lines, f"{scratch}/lines", "line_id", [mid])
+    landing = f"{scratch}/landing"
+    move_into(spark, parts[:1], landing)
+    window_rank.streaming_window_rank(spark, sf001, out_dir=f"{scratch}/w", source=landing, max_files_per_trigger=1)
+    move_into(spark, parts[1:], landing)
+    got = window_rank.streaming_window_rank(spark, sf001, out_dir=f"{scratch}/w", source=landing, max_files_per_trigger=1)
+
+    fights = conflict_lines(lines, min_fields=29).withColumn("event_day", F.to_date(field("fields", 1), "yyyyMMdd"))
+    fights = fights.where(F.col("event_day").isNotNull())
+    end = fights.agg(F.max("event_day")).first()[0]
+    window = fights.where(F.col("event_day") >= F.date_sub(F.lit(end), 9)).select(F.lit(end).alias("window_end"), "src", "dst")
+    expected = rank_positions(pagerank_threshold(window, by=["window_end"]), by=["window_end"])
+    assert_same_rows(got.collect(), expected.select("window_end", "id", "pagerank", "ranking").collect())
