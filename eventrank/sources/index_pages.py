@@ -33,6 +33,14 @@ def list_links(html: str) -> list[str]:
 
         def handle_starttag(self, tag, attrs):
             tag = tag.lower()
+            if tag == "li":
+                # A new item closes an open item of the same list (</li> is optional).
+                for i in range(len(self.stack) - 1, -1, -1):
+                    if self.stack[i] in ("ul", "ol", "menu"):
+                        break
+                    if self.stack[i] == "li":
+                        del self.stack[i:]
+                        break
             if tag == "a" and len(self.stack) >= 2 and self.stack[-1] == "li" and self.stack[-2] == "ul":
                 for name, value in attrs:
                     if name.lower() == "href":

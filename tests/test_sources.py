@@ -103,6 +103,9 @@ def test_index_links(spark):
         "<ul><li><a href='12'>12</a><br></li></ul></body></html>"
     )
     assert list_links(html) == ["20160301.export.CSV.zip", "", "12"]
+    # Items whose end tags are left out, as HTML allows.
+    assert list_links("<ul><li><a href='a'>a</a><li><a href='b'>b</a><li>text<li><a href='c'>c</a></ul>") == ["a", "b", "c"]
+    assert list_links("<ul><li><ol><li><a href='inner'>x</a></ol><li><a href='outer'>y</a></ul>") == ["outer"]
     df = spark.createDataFrame([(7, html)], "page_id long, html string")
     got = [(r["link_no"], r["href"]) for r in extract_index_links(df).orderBy("link_no").collect()]
     assert got == [(1, "20160301.export.CSV.zip"), (2, ""), (3, "12")]
