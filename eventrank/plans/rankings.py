@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from eventrank.functions.scalars import display_rank
 from eventrank.operators.events import (
-    clean_events,
     code_predicate,
     drop_self_loops,
     filter_actors_nonempty,
     filter_actors_not_null,
     filter_years,
     latest_versions,
+    latest_versions_where,
     project_edges,
 )
 from eventrank.operators import pagerank as pr
@@ -60,9 +60,9 @@ def two_year_extract(world_events: DataFrame, code: str, match: str, years: Sequ
 def two_year_candidates(world_events: DataFrame, code: str, match: str, years: Sequence[int]) -> DataFrame:
     """The two-year extract before the newest-N cap."""
     needed = ["event_id", "sqldate", "year", "actor1_country", "actor2_country", "event_code", "event_root_code", "date_added"]
-    events = latest_versions(world_events.select(*needed), needed)
-    chosen = drop_self_loops(filter_actors_not_null(filter_years(events, years))).where(code_predicate(code, match))
-    return chosen.select(*EXTRACT_COLUMNS)
+    a1, a2 = F.col("actor1_country"), F.col("actor2_country")
+    keep = F.col("year").isin(list(years)) & a1.isNotNull() & a2.isNotNull() & (a1 != a2) & code_predicate(code, match)
+    return latest_versions_where(world_events, needed, keep).select(*EXTRACT_COLUMNS)
 
 
 def store_capped_extract(candidates: DataFrame, target: str, cap: int | None) -> DataFrame:
@@ -223,12 +223,15 @@ def all_family_reports(spark: SparkSession, data_dir: str, current: int = 2016,
 
 
 def _fight_edges(spark: SparkSession, data_dir: str, by: Sequence[str], year: int | None = None, root: str | None = "19") -> DataFrame:
-    events = clean_events(_world(spark, data_dir), ["year", "month_year", "event_root_code"])
+    """Edges of cleaned events of one root family (and year), each event as its latest version."""
+    a1, a2 = F.col("actor1_country"), F.col("actor2_country")
+    keep = a1.isNotNull() & (a1 != "") & a2.isNotNull() & (a2 != "")
     if root is not None:
-        events = events.where(F.col("event_root_code") == F.lit(root))
+        keep = keep & (F.col("event_root_code") == F.lit(root))
     if year is not None:
-        events = events.where(F.col("year") == year)
-    return project_edges(events, by=by)
+        keep = keep & (F.col("year") == year)
+    cols = ["year", "month_year", "event_root_code", "actor1_country", "actor2_country"]
+    return project_edges(latest_versions_where(_world(spark, data_dir), cols, keep), by=by)
 
 
 def pagerank_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,8 +250,9 @@ def monthly_country_pagerank(spark: SparkSession, data_dir: str, year: int = 201
 
 def pagerank_by_root_family(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """PageRank within each root family for one year, self-loops dropped, one graph per family."""
-    events = clean_events(_world(spark, data_dir), ["year", "event_root_code"])
-    events = drop_self_loops(events.where(F.col("year") == year))
+    a1, a2 = F.col("actor1_country"), F.col("actor2_country")
+    keep = a1.isNotNull() & (a1 != "") & a2.isNotNull() & (a2 != "") & (a1 != a2) & (F.col("year") == year)
+    events = latest_versions_where(_world(spark, data_dir), ["year", "event_root_code", "actor1_country", "actor2_country"], keep)
     ranked = scores_by(project_edges(events, by=["event_root_code"]), ["event_root_code"])
     return ranked.select("event_root_code", "country", "pagerank", "ranking")
 

@@ -87,3 +87,19 @@ def test_two_periods_empty_year_keeps_columns(spark):
     out = compare_periods(ranked, 2016, 2015)
     assert out.columns == ["country", "pagerank2016", "ranking2016", "pagerank2015", "ranking2015"]
     assert out.count() == 0
+
+
+def test_latest_versions_where_uses_the_latest_version(spark):
+    t = dt.datetime
+    rows = [
+        (1, t(2016, 1, 1), "190"),  # an older version passes ...
+        (1, t(2016, 1, 5), "010"),  # ... but the latest does not: excluded
+        (2, t(2016, 1, 1), "010"),  # an older version fails ...
+        (2, t(2016, 1, 5), "193"),  # ... and the latest passes: included
+        (3, t(2016, 1, 1), "195"),
+        (3, t(2016, 1, 1), "195"),  # an exact copy
+        (4, t(2016, 1, 1), "020"),
+    ]
+    df = spark.createDataFrame(rows, "event_id long, date_added timestamp, event_code string")
+    got = ev.latest_versions_where(df, ["event_code"], F.col("event_code").startswith("19")).collect()
+    assert sorted((r["event_id"], r["event_code"]) for r in got) == [(2, "193"), (3, "195")]
