@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.functions.scalars import vertex_id
-from eventrank.operators.events import clean_events, drop_self_loops, project_edges
+from eventrank.operators.events import clean_events, drop_self_loops, latest_versions_where, project_edges
 from eventrank.operators.graph import graph_sizes, labelled_edges, weighted_edges
 from eventrank.operators.ranking import top_per_group
 from eventrank.plans.sql_parts import CLEAN_EVENTS
@@ -21,6 +21,14 @@ def _clean(spark: SparkSession, data_dir: str, columns=("year",)) -> DataFrame:
     return clean_events(read_table(spark, data_dir, "world_events"), list(columns))
 
 
+def _clean_family(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Cleaned events of one root family; only events with a row of that family are reduced."""
+    a1, a2 = F.col("actor1_country"), F.col("actor2_country")
+    keep = a1.isNotNull() & (a1 != "") & a2.isNotNull() & (a2 != "") & (F.col("event_root_code") == F.lit(root))
+    cols = ["year", "event_root_code", "actor1_country", "actor2_country"]
+    return latest_versions_where(read_table(spark, data_dir, "world_events"), cols, keep)
+
+
 def country_vertex_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country at either end of a cleaned event, per year."""
     edges = project_edges(_clean(spark, data_dir), by=["year"])
@@ -54,8 +62,7 @@ FROM clean GROUP BY year, actor1_country, actor2_country"""
 
 def conflict_graph_sizes(spark: SparkSession, data_dir: str, root: str = "19") -> DataFrame:
     """Events, countries, pairs, self-loop events and sinks of each year's fight-event graph."""
-    events = _clean(spark, data_dir, ["year", "event_root_code"]).where(F.col("event_root_code") == F.lit(root))
-    return graph_sizes(project_edges(events, by=["year"]), by=["year"])
+    return graph_sizes(project_edges(_clean_family(spark, data_dir, root), by=["year"]), by=["year"])
 
 
 CONFLICT_GRAPH_SIZES_SQL = (
@@ -118,8 +125,7 @@ FROM c"""
 
 def sink_countries(spark: SparkSession, data_dir: str, root: str = "19") -> DataFrame:
     """Per year, countries that receive fight events but send none, with their incoming events."""
-    events = _clean(spark, data_dir, ["year", "event_root_code"]).where(F.col("event_root_code") == F.lit(root))
-    w = weighted_edges(project_edges(events, by=["year"]), by=["year"])
+    w = weighted_edges(project_edges(_clean_family(spark, data_dir, root), by=["year"]), by=["year"])
     senders = w.select("year", F.col("src").alias("country")).distinct()
     received = w.groupBy("year", F.col("dst").alias("country")).agg(F.sum("n").cast("long").alias("n_in"))
     return received.join(senders, ["year", "country"], "left_anti")
@@ -240,8 +246,7 @@ def pair_reciprocity(spark: SparkSession, data_dir: str, root: str = "19") -> Da
     different countries; ``n_reciprocated_pairs`` and ``reciprocated_events``
     count those whose reverse pair exists; ``share`` is the event share.
     """
-    events = drop_self_loops(_clean(spark, data_dir, ["year", "event_root_code"]).where(F.col("event_root_code") == F.lit(root)))
-    w = weighted_edges(project_edges(events, by=["year"]), by=["year"])
+    w = weighted_edges(project_edges(drop_self_loops(_clean_family(spark, data_dir, root)), by=["year"]), by=["year"])
     reverse = w.select("year", F.col("dst").alias("src"), F.col("src").alias("dst")).withColumn("_back", F.lit(True))
     marked = w.join(reverse, ["year", "src", "dst"], "left")
     answered = F.col("_back").isNotNull()
