@@ -185,8 +185,12 @@ def all_family_reports(spark: SparkSession, data_dir: str, current: int = 2016,
     # two characters, so families attach by an equi-join with the (small) root list.
     fam = chosen.withColumn("family", F.substring("event_code", 1, 2)).join(F.broadcast(roots), "family", "left_semi")
     fam = fam.select("family", *EXTRACT_COLUMNS)
-    fam = _cap_per_group(fam, "family", TWO_YEAR_CAP)
-    stored = materialize_extract(fam, f"{out}/extract", partition_by=("family", "year"))
+    # Stored first, so the events are read once; the per-family cap then works
+    # on the stored extract and rewrites it only when it cuts rows.
+    stored = materialize_extract(fam, f"{out}/extract/all", partition_by=("family", "year"))
+    capped = _cap_per_group(stored, "family", TWO_YEAR_CAP)
+    if capped is not stored:
+        stored = materialize_extract(capped, f"{out}/extract/capped", partition_by=("family", "year"))
     ranked = scores_by(project_edges(stored, by=["family", "year"]), ["family", "year"])
 
     def side(y: int) -> DataFrame:
