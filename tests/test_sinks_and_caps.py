@@ -72,3 +72,15 @@ def test_stored_extract_with_a_cutting_cap(spark, sf001, scratch):
     expected = sorted(full, key=lambda r: (-r["sqldate"], -r["event_id"]))[:250]
     assert_same_rows(stored, expected)
     assert_same_rows(rankings.store_capped_extract(candidates, f"{scratch}/whole", None).collect(), full)
+
+
+def test_cap_per_family(spark):
+    rows = [("a" if i % 3 else "b", i, 20160100 + (i * 37) % 11) for i in range(300)]
+    df = spark.createDataFrame(rows, "family string, event_id long, sqldate int")
+    got = rankings._cap_per_group(df, "family", 40).collect()
+    expected = []
+    for fam in ("a", "b"):
+        mine = [r for r in rows if r[0] == fam]
+        expected += sorted(mine, key=lambda r: (-r[2], -r[1]))[:40]
+    assert_same_rows(got, expected)
+    assert rankings._cap_per_group(df, "family", 1000) is df
