@@ -14,13 +14,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lines emitted per Arrow batch while unpacking.
 BATCH_LINES = 50_000
 
+# The functions of this module run in Python workers.  They are shipped by value
+# with each task, so workers need no copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEMBER_LINE_SCHEMA = "file_id long, path string, member string, line_no int, line string, error string"
 
 

@@ -11,9 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# The functions of this module run in Python workers.  They are shipped by value
+# with each task, so workers need no copy of this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINK_SCHEMA = "page_id long, link_no int, href string"
 
 # Elements that never have content or an end tag in HTML.
