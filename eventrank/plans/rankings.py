@@ -247,6 +247,30 @@ def pagerank_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def goldstein_weighted_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fight-event PageRank of every year with edges weighted by impact, not by count.
+
+    An edge's weight is the summed absolute Goldstein score of its events (each
+    event as its latest version), so a few destabilising attacks can outweigh
+    many minor clashes.  A NULL or NaN score counts as zero; pairs whose events
+    all score zero carry no weight and are left out of the graph.  Events are
+    pre-aggregated to one row per (year, source, target) before the loop, so the
+    loop's size is bounded by country pairs whatever the number of events.
+    """
+    a1, a2 = F.col("actor1_country"), F.col("actor2_country")
+    keep = a1.isNotNull() & (a1 != "") & a2.isNotNull() & (a2 != "") & (F.col("event_root_code") == F.lit("19"))
+    cols = ["year", "event_root_code", "actor1_country", "actor2_country", "goldstein"]
+    events = latest_versions_where(_world(spark, data_dir), cols, keep)
+    impact = F.coalesce(F.nanvl(F.abs(F.col("goldstein")), F.lit(0.0)), F.lit(0.0))
+    edges = (
+        events.groupBy("year", F.col("actor1_country").alias("src"), F.col("actor2_country").alias("dst"))
+        .agg(F.sum(impact).alias("impact"))
+        .where(F.col("impact") > 0)
+    )
+    scores = pagerank_threshold(edges, tol=1e-4, by=["year"], weight="impact")
+    return rank_positions(scores, by=["year"]).select("year", F.col("id").alias("country"), "pagerank", "ranking")
+
+
 def monthly_country_pagerank(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Fight-event PageRank per month of one year, each month its own graph."""
     return scores_by(_fight_edges(spark, data_dir, ["month_year"], year=year), ["month_year"])

@@ -96,3 +96,70 @@ def test_dated_links_and_unfetched_archives(spark, data_root):
     want = sorted((h, d, len(ps)) for (h, d), ps in pages.items())
     got = sorted((r["archive_name"], r["file_date"], r["n_pages"]) for r in archive_feed.listed_but_unfetched_archives(spark, folder).collect())
     assert got == want
+
+
+def _threshold_pagerank(weights: dict, tol: float = 1e-4, a: float = 0.15) -> dict:
+    """Dense tolerance PageRank: vertices send only while their delta exceeds ``tol``."""
+    ids = sorted({v for e in weights for v in e})
+    ix = {v: i for i, v in enumerate(ids)}
+    w = np.zeros((len(ids), len(ids)))
+    for (s, d), x in weights.items():
+        w[ix[s], ix[d]] += x
+    out = w.sum(axis=1, keepdims=True)
+    p = np.divide(w, out, out=np.zeros_like(w), where=out > 0)
+    delta = np.full(len(ids), a)
+    score = delta.copy()
+    while (delta > tol).any():
+        delta = (1 - a) * p.T @ np.where(delta > tol, delta, 0.0)
+        score += delta
+    return dict(zip(ids, score))
+
+
+def test_goldstein_weighted_rank_matches_dense_loop(spark, sf001):
+    rows = duck_for(sf001).execute(
+        """WITH latest AS (
+             SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY date_added DESC) rn FROM world_events)
+             WHERE rn = 1)
+           SELECT year, actor1_country, actor2_country, sum(coalesce(CASE WHEN isnan(goldstein) THEN 0 ELSE abs(goldstein) END, 0))
+           FROM latest
+           WHERE event_root_code = '19' AND actor1_country <> '' AND actor2_country <> ''
+           GROUP BY ALL"""
+    ).fetchall()
+    by_year: dict = {}
+    for year, s, d, x in rows:
+        if x > 0:
+            by_year.setdefault(year, {})[(s, d)] = x
+    got = rankings.goldstein_weighted_rank(spark, sf001).collect()
+    assert {r["year"] for r in got} == set(by_year)
+    for year, weights in by_year.items():
+        expected = _threshold_pagerank(weights)
+        mine = {r["country"]: r for r in got if r["year"] == year}
+        assert set(mine) == set(expected)
+        for v, x in expected.items():
+            assert abs(mine[v]["pagerank"] - x) <= 1e-9 * x
+        order = sorted(expected, key=lambda v: (-expected[v], v))
+        assert [mine[v]["ranking"] for v in order] == list(range(len(order)))
+
+
+def test_goldstein_weighted_rank_odd_scores(spark, scratch):
+    t = dt.datetime
+    # Made-up events: NULL and NaN scores count as zero, a pair scoring zero
+    # drops out, and only the latest version of event 1 counts.
+    rows = [
+        (1, 2016, "19", "AAA", "BBB", -10.0, t(2016, 1, 1)),
+        (1, 2016, "19", "AAA", "BBB", -2.0, t(2016, 1, 3)),
+        (2, 2016, "19", "BBB", "CCC", None, t(2016, 1, 1)),
+        (3, 2016, "19", "BBB", "CCC", float("nan"), t(2016, 1, 1)),
+        (4, 2016, "19", "BBB", "CCC", 4.0, t(2016, 1, 1)),
+        (5, 2016, "19", "CCC", "DDD", 0.0, t(2016, 1, 1)),
+        (6, 2016, "19", "CCC", "AAA", -6.0, t(2016, 1, 1)),
+        (7, 2016, "18", "CCC", "BBB", -9.0, t(2016, 1, 1)),
+        (8, 2016, "19", "", "BBB", -9.0, t(2016, 1, 1)),
+    ]
+    schema = "event_id long, year int, event_root_code string, actor1_country string, actor2_country string, goldstein double, date_added timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "world_events.parquet"))
+    got = {r["country"]: r["pagerank"] for r in rankings.goldstein_weighted_rank(spark, scratch).collect()}
+    expected = _threshold_pagerank({("AAA", "BBB"): 2.0, ("BBB", "CCC"): 4.0, ("CCC", "AAA"): 6.0})
+    assert set(got) == set(expected)
+    for v, x in expected.items():
+        assert abs(got[v] - x) <= 1e-9 * x
