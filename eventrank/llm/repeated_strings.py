@@ -37,7 +37,7 @@ from eventrank.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LENGTH = 100
-GRAM = 24
+GRAM = 40
 SLICE_BYTES = 1_000_000
 # Rows sorted in one range partition.
 PARTITION_ROWS = 1_000_000
@@ -146,7 +146,7 @@ def _judge_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     differs = np.bincount(group, ~again) > 1
     differs[[0, -1]] = True
     pdf["open"] = ~again
-    yield pdf.loc[again | differs[group], ["doc_id", "start", "last", "open"]]
+    yield pdf.loc[again | differs[group], ["doc_id", "start", "last", "lead", "open"]]
 
 
 def _judge_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,7 +168,7 @@ def repeated_ranges(docs: DataFrame, tables: StoredTables) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     blocks = tables.store(docs.mapInPandas(_blocks, f"lead long, rest long, doc_id {kind}, start int, last int"), "blocks")
-    judged = tables.store(sorted_suffixes(blocks).mapInPandas(_judge_blocks, f"doc_id {kind}, start int, last int, open boolean"), "judged")
+    judged = tables.store(sorted_suffixes(blocks).mapInPandas(_judge_blocks, f"doc_id {kind}, start int, last int, lead long, open boolean"), "judged")
     tables.drop("blocks")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,14 +176,14 @@ def repeated_ranges(docs: DataFrame, tables: StoredTables) -> DataFrame:
         for pdf in batches:
             for doc_id, text, spans in zip(pdf["doc_id"], pdf["text"], pdf["spans"]):
                 sums = prefix_sums(text.encode("utf-8", "surrogatepass"), powers)
-                at = np.unique(np.concatenate([np.arange(s["start"], s["last"] + 1) for s in spans]))
+                at = np.concatenate([np.arange(s["start"], s["last"] + 1) for s in spans])
                 yield pd.DataFrame({
-                    "lead": string_hashes(sums, at, at + LENGTH // 2, powers).view(np.int64),
-                    "rest": string_hashes(sums, at + LENGTH // 2, at + LENGTH, powers).view(np.int64),
+                    "lead": np.repeat([s["lead"] for s in spans], [s["last"] - s["start"] + 1 for s in spans]),
+                    "rest": string_hashes(sums, at, at + LENGTH, powers).view(np.int64),
                     "doc_id": doc_id, "start": at,
                 })
 
-    undecided = judged.filter("open").groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("spans"))
+    undecided = judged.filter("open").groupBy("doc_id").agg(F.collect_set(F.struct("start", "last", "lead")).alias("spans"))
     suffixes = tables.store(docs.join(undecided, "doc_id").mapInPandas(strings, f"lead long, rest long, doc_id {kind}, start int"), "suffixes")
     found = tables.store(
         sorted_suffixes(suffixes).mapInPandas(_judge_strings, f"lead long, rest long, doc_id {kind}, start int, edge int"), "found"

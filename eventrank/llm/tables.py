@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventrank.session import output_path
@@ -26,7 +28,12 @@ class StoredTables:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
-        """Delete a table that this object wrote, once nothing reads it any more."""
+        """Delete a table that this object wrote, once nothing reads it any more.
+
+        The collection lets Spark's cleaner delete the shuffle files of the jobs that are over.
+        """
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        gc.collect()
+        jvm.System.gc()
