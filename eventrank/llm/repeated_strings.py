@@ -146,6 +146,7 @@ def _judge_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     differs = np.bincount(group, ~again) > 1
     differs[[0, -1]] = True
     pdf["open"] = ~again
+    pdf["lead"] = np.where(again, 0, lead)
     yield pdf.loc[again | differs[group], ["doc_id", "start", "last", "lead", "open"]]
 
 
