@@ -44,8 +44,8 @@ FREQUENCY_BITS = 18
 DRAWS = 1 << 14
 # Candidates compared in one task.  Larger bands are dealt to blocks anew in each band,
 # and every block holds the band's hub.
-BLOCK = 2_000
-SLICE_BYTES = 4_000_000
+BLOCK = 1_000
+SLICE_BYTES = 500_000
 
 SPACES = bytes(0x20 if b in b"\t\n\v\f\r" else b for b in range(256))
 
@@ -104,7 +104,17 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return 1 + np.log((1 + n_docs) / (1 + np.minimum(seen, n_docs)))
 
 
-def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def random_numbers() -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each sample, tables of r, b and ln c + r (b - 1), in the terms of ``sample_sets``."""
+    tables = []
+    for k in range(ROWS * BANDS):
+        random = np.random.Generator(np.random.PCG64(k))
+        r, c, b = random.gamma(2, 1, DRAWS), random.gamma(2, 1, DRAWS), random.random(DRAWS)
+        tables.append((r, b, np.log(c) + r * (b - 1)))
+    return tables
+
+
+def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, tables: list[tuple]) -> np.ndarray:
     """Samples of each set, as hashes: one row per set, ``ROWS * BANDS`` columns.
 
     For a shingle of weight S and random numbers r, c (gamma) and b (uniform) that
@@ -117,12 +127,10 @@ def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray) ->
         return out
     starts = (np.cumsum(sizes) - sizes)[full]
     logs = np.log(weights)
-    for k in range(ROWS * BANDS):
-        random = np.random.Generator(np.random.PCG64(k))
-        r, c, b = random.gamma(2, 1, DRAWS), np.log(random.gamma(2, 1, DRAWS)), random.random(DRAWS)
-        own = ((shingles * np.uint64(2 * k + 1 + (k << 33))) >> np.uint64(50)).astype(np.int64)
-        step, shift = r[own], b[own]
-        least = c[own] - step * (np.floor(logs / step + shift) - shift + 1)
+    for k, (r, b, rest) in enumerate(tables):
+        own = ((shingles * np.uint64(2 * k + 1 + (k << 33))) >> np.uint64(50)).view(np.int64)
+        step = r.take(own)
+        least = rest.take(own) - step * np.floor(logs / step + b.take(own))
         out[full, k] = mixed(np.minimum.reduceat(least, starts).view(np.uint64) + np.uint64(k))
     return out
 
@@ -182,11 +190,12 @@ def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
     idf = rarity(texts)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        draws = random_numbers()
         for pdf in batches:
             at = 0
             for part in _slices(list(pdf["text"])):
                 shingles, counts, sizes = shingle_sets(part)
-                drawn = sample_sets(shingles, counts * idf[_cells(shingles)], sizes)
+                drawn = sample_sets(shingles, counts * idf[_cells(shingles)], sizes, draws)
                 bands = np.zeros((len(part), BANDS), np.uint64)
                 for band in range(BANDS):
                     for row in range(ROWS):

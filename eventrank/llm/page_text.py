@@ -74,6 +74,10 @@ def _names_part(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+# A tag that the end of the page cuts off.
+CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+
+
 class _Lines(HTMLParser):
     """Collects ``[text pieces, linked characters, blank, in marked content]`` per line."""
 
@@ -142,7 +146,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     parser = _Lines()
-    parser.feed(html)
+    parser.feed(CUT_TAG.sub("", html))
     parser.close()
     texts = [" ".join("".join(pieces).split()) for pieces, *_ in parser.lines]
     marked = any(text and inside and not dropped for text, (_, _, dropped, inside) in zip(texts, parser.lines))
