@@ -110,8 +110,11 @@ def remove_repeated_spans(docs: DataFrame, tables: StoredTables) -> DataFrame:
     docs = docs.select("doc_id", "text")
     schema = f"run long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, start int, end int, again boolean"
     runs = tables.store(docs.filter("doc_id is not null and text is not null").mapInPandas(_runs, schema), "runs")
-    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    later = runs.join(firsts, "run").filter("again or doc_id > first_id")
+    # Repeats within a text are known already; the join is for repeats across documents.
+    once = runs.filter("not again").select("run", "doc_id", "start", "end")
+    firsts = once.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    later = once.join(firsts, "run").filter("doc_id > first_id").select("doc_id", "start", "end")
+    later = later.union(runs.filter("again").select("doc_id", "start", "end"))
     spans = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("doc_id", "id")
     done = docs.join(spans, F.col("doc_id") == F.col("id"), "left").select("doc_id", _without("text", "spans").alias("r"))
     return done.select("doc_id", "r.text", "r.n_removed", "r.n_spans")
