@@ -65,7 +65,7 @@ def display_rank(ranking) -> Column:
 
 def is_clean_country(country) -> Column:
     """True for exactly three upper-case letters A to Z."""
-    return _col(country).rlike("^[A-Z]{3}$")
+    return _col(country).rlike(r"^[A-Z]{3}\z")
 
 
 def strip_one_cr(text) -> Column:

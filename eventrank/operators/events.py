@@ -44,20 +44,14 @@ def first_versions(events: DataFrame, columns: Sequence[str] | None = None, key:
 
 
 def latest_versions_where(events: DataFrame, columns: Sequence[str], predicate: Column, key: str = "event_id", order: str = "date_added") -> DataFrame:
-    """Latest versions that satisfy ``predicate``, reducing only the events that can qualify.
-
-    An event qualifies when its latest version satisfies the predicate, so it has
-    at least one row that does.  Those event ids are found first, with the
-    predicate pushed into the scan; then all rows of just those events are
-    reduced to their latest versions and the predicate is applied again.  With a
-    selective predicate (one code, one family) the version shuffle carries a
-    small fraction of the table.  The id list joins back by a semi join, which
-    adaptive execution turns into a broadcast when the list is small.
+    """Latest versions that satisfy ``predicate``, in one scan and one aggregation.
+
+    Rows that fail the test take part as NULL, so they carry no columns through the
+    shuffle; an event whose latest version fails it ends as NULL and is dropped.
     """
-    candidates = events.where(predicate).select(key).distinct()
-    needed = list(dict.fromkeys([key, *columns, order]))
-    rows = events.select(*needed).join(candidates, key, "left_semi")
-    return latest_versions(rows, needed, key=key, order=order).where(predicate)
+    value = F.when(predicate, F.struct(*[F.col(c) for c in dict.fromkeys([key, *columns, order])]))
+    picked = events.groupBy(key).agg(F.max_by(value, F.col(order)).alias("_v")).where(F.col("_v").isNotNull())
+    return picked.select("_v.*")
 
 
 def filter_actors_nonempty(events: DataFrame, a1: str = A1, a2: str = A2) -> DataFrame:

@@ -20,7 +20,7 @@ from eventrank.operators.pagerank import pagerank_fixed
 from eventrank.operators.ranking import top_ranked
 from eventrank.schema import EXPORT_WIDTH
 from eventrank.session import cut_lineage, output_path
-from eventrank.sinks.runs import new_run, read_committed
+from eventrank.sinks.runs import new_run, part_path, read_committed
 from eventrank.sources.archives import member_lines, unpack_archives
 from eventrank.sources.export_text import conflict_lines, parse_export_lines
 from eventrank.sources.index_pages import extract_index_links
@@ -29,7 +29,7 @@ from eventrank.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 # Pattern of a daily archive name, capturing its YYYYMMDD.
-DAILY_ARCHIVE_PATTERN = r"^([0-9]{8})\.export\.CSV\.zip$"
+DAILY_ARCHIVE_PATTERN = r"^([0-9]{8})\.export\.CSV\.zip\z"
 # Row bound under which a list of chosen archive ids is broadcast to the join.
 BROADCAST_ID_ROWS = 1_000_000
 
@@ -109,7 +109,11 @@ def unpack_to_events(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
 
     Lines have one trailing CR removed before they are split on tabs.
     """
-    unpacked = unpack_archives(archives)
+    return split_unpacked(unpack_archives(archives))
+
+
+def split_unpacked(unpacked: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The same three tables from lines that are unpacked already."""
     bad_archives = unpacked.where(F.col("error").isNotNull()).select("file_id", "path", "error")
     lines = unpacked.where(F.col("error").isNull()).withColumn(
         "line", F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(F.col("line"))
@@ -119,7 +123,7 @@ def unpack_to_events(archives: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
 
 
 def load_new_archives(spark: SparkSession, archives: DataFrame, root: str) -> str | None:
-    """Loads the archives whose paths no committed run has loaded; returns the new run folder.
+    """Loads the archives whose paths no committed run has loaded; returns the new run's id.
 
     Events are written partitioned by ``file_date``, unreadable archives and
     wrong-width lines to their quarantine tables, and the run is committed by
@@ -131,13 +135,15 @@ def load_new_archives(spark: SparkSession, archives: DataFrame, root: str) -> st
     todo_ids = todo.select("file_id", "path")
     if not todo_ids.take(1):
         return None
-    run = new_run(root)
+    run = new_run()
     batch = _keep_ids(archives, todo_ids.select("file_id"), "file_id")
-    typed, bad_archives, bad_lines = unpack_to_events(batch)
-    typed.write.mode("overwrite").partitionBy("file_date").parquet(f"{run}/events")
-    bad_archives.write.mode("overwrite").parquet(f"{run}/bad_archives")
-    bad_lines.write.mode("overwrite").parquet(f"{run}/bad_lines")
-    todo_ids.select("path", "file_id").write.mode("overwrite").parquet(f"{run}/loaded")
+    # Unpacked once: the three tables are written from the stored lines.
+    unpacked = cut_lineage(unpack_archives(batch.repartition("file_id")))
+    typed, bad_archives, bad_lines = split_unpacked(unpacked)
+    typed.write.mode("overwrite").partitionBy("file_date").parquet(part_path(root, "events", run))
+    bad_archives.write.mode("overwrite").parquet(part_path(root, "bad_archives", run))
+    bad_lines.write.mode("overwrite").parquet(part_path(root, "bad_lines", run))
+    todo_ids.select("path", "file_id").write.mode("overwrite").parquet(part_path(root, "loaded", run))
     return run
 
 
@@ -210,7 +216,7 @@ def index_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_dated_links(links: DataFrame) -> DataFrame:
     """Links whose first four characters are digits, or short all-digit links; with the date they spell."""
     h = F.col("href")
-    keep = F.substring(h, 1, 4).rlike("^[0-9]{4}$") | ((F.length(h) < 4) & h.rlike("^[0-9]+$"))
+    keep = F.substring(h, 1, 4).rlike("^[0-9]{4}$") | ((F.length(h) < 4) & h.rlike(r"^[0-9]+\z"))
     return links.where(keep).withColumn("file_date", yyyymmdd_to_date(F.substring(h, 1, 8)))
 
 

@@ -140,7 +140,7 @@ GROUP BY 1, 2, 3"""
 def approx_distinct_countries_by_year(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-empty countries acting per year (HyperLogLog++, relative error ``rsd``)."""
     w = _world(spark, data_dir).select("year", F.explode(F.array("actor1_country", "actor2_country")).alias("c"))
-    return w.where(F.col("c") != "").groupBy("year").agg(F.approx_count_distinct("c", rsd).alias("n_countries"))
+    return w.groupBy("year").agg(F.approx_count_distinct(F.when(F.col("c") != "", F.col("c")), rsd).alias("n_countries"))
 
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str, report_share: float = 0.0075) -> DataFrame:

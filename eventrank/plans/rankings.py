@@ -29,7 +29,7 @@ from eventrank.operators.pagerank import pagerank_fixed, pagerank_threshold
 from eventrank.operators.ranking import compare_consecutive, compare_periods, rank_positions, top_per_group, top_ranked
 from eventrank.operators.topn import newest_rows
 from eventrank.plans import sql_parts
-from eventrank.session import output_path
+from eventrank.session import cut_lineage, output_path
 from eventrank.sinks.files import export_json, materialize_extract, read_json, write_rank_table
 from eventrank.sources.code_lookup import parse_code_lookup
 from eventrank.sources.json_records import decode_json_events
@@ -68,15 +68,11 @@ def two_year_candidates(world_events: DataFrame, code: str, match: str, years: S
 def store_capped_extract(candidates: DataFrame, target: str, cap: int | None) -> DataFrame:
     """Stores the extract partitioned by year, with the newest-N cap applied, and returns it.
 
-    The candidates are written first, so the events are read once; the cap is
-    then computed on the stored extract, and only when it cuts rows is the
-    capped extract written to ``target``/capped.
+    The candidates are written to a folder of their own first, so the events are read
+    once.  The extract itself is always the table at ``target``.
     """
-    stored = materialize_extract(candidates, f"{target}/all")
-    capped = newest_rows(stored, cap)
-    if capped is stored:
-        return stored
-    return materialize_extract(capped, f"{target}/capped")
+    staged = materialize_extract(candidates, output_path(candidates.sparkSession, "extract_candidates"))
+    return materialize_extract(newest_rows(staged, cap), target)
 
 
 def rank_two_years(extract: DataFrame, current: int, previous: int) -> DataFrame:
@@ -185,12 +181,9 @@ def all_family_reports(spark: SparkSession, data_dir: str, current: int = 2016,
     # two characters, so families attach by an equi-join with the (small) root list.
     fam = chosen.withColumn("family", F.substring("event_code", 1, 2)).join(F.broadcast(roots), "family", "left_semi")
     fam = fam.select("family", *EXTRACT_COLUMNS)
-    # Stored first, so the events are read once; the per-family cap then works
-    # on the stored extract and rewrites it only when it cuts rows.
-    stored = materialize_extract(fam, f"{out}/extract/all", partition_by=("family", "year"))
-    capped = _cap_per_group(stored, "family", TWO_YEAR_CAP)
-    if capped is not stored:
-        stored = materialize_extract(capped, f"{out}/extract/capped", partition_by=("family", "year"))
+    # Staged first, so the events are read once; the extract is always the table below ``out``.
+    staged = materialize_extract(fam, output_path(spark, "family_candidates"), partition_by=("family", "year"))
+    stored = materialize_extract(_cap_per_group(staged, "family", TWO_YEAR_CAP), f"{out}/extract", partition_by=("family", "year"))
     ranked = scores_by(project_edges(stored, by=["family", "year"]), ["family", "year"])
 
     def side(y: int) -> DataFrame:
@@ -302,7 +295,8 @@ def conflict_rank_from_table(spark: SparkSession, data_dir: str, cap: int = 100_
     """Top countries by PageRank (tolerance 0.01) over any ``cap`` qualifying fight-event rows of the table."""
     rows = filter_actors_nonempty(_world(spark, data_dir).select("actor1_country", "actor2_country", "event_root_code"))
     rows = rows.where(F.col("event_root_code") == "19").limit(cap)
-    scores = pagerank_threshold(project_edges(rows), tol=0.01)
+    # Which rows the limit takes may differ between reads, so they are stored before the loop reads them.
+    scores = pagerank_threshold(cut_lineage(project_edges(rows)), tol=0.01)
     return top_ranked(scores, n).select(F.col("id").alias("country"), "pagerank")
 
 

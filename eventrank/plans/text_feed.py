@@ -210,9 +210,9 @@ def rolling_conflict_rank(spark: SparkSession, data_dir: str, days: int = 10) ->
 
 def approx_feed_distinct_events(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct event ids per file day among valid lines (HyperLogLog++)."""
-    lines = with_fields(_lines(spark, data_dir)).where(F.col("n_fields") == EXPORT_WIDTH)
+    lines = with_fields(_lines(spark, data_dir))
     return lines.groupBy(file_date_of_path("path").alias("file_date")).agg(
-        F.approx_count_distinct(field("fields", 0), rsd).alias("n_events")
+        F.approx_count_distinct(F.when(F.col("n_fields") == EXPORT_WIDTH, field("fields", 0)), rsd).alias("n_events")
     )
 
 

@@ -60,7 +60,8 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
 def export_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
     """CSV files with a header line; NULL becomes an empty field, an empty string is quoted."""
     out = df.select(*(columns or df.columns))
-    out.write.mode("overwrite").option("header", "true").option("nullValue", "").option("emptyValue", '""').csv(path)
+    out = out.write.mode("overwrite").option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    out.option("header", "true").option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 # Read-side stand-in for a quoted empty field, mapped back to '' after parsing.
@@ -74,6 +75,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", _EMPTY_MARK)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )

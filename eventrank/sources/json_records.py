@@ -22,8 +22,15 @@ RECORD_KEYS = {
 }
 
 
+# Stands after the payload in a list; only a payload that is one whole value leaves it second.
+_END = "end of record"
+
+
 def _variant(payload: str) -> Column:
-    return F.try_parse_json(F.col(payload))
+    """The payload as a variant; NULL unless all of it is one JSON value."""
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f', "{_END}"]')))
+    whole = F.try_variant_get(listed, "$[1]", "string") == _END
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:
@@ -73,7 +80,7 @@ def year_form(payload: str = "payload") -> Column:
         .when(year.isNull(), "missing")
         .when(F.is_variant_null(year), "null")
         .when(number, "number")
-        .when((kind == "STRING") & text.rlike("^[0-9]+$"), "digits")
+        .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), "digits")
         .when(kind == "STRING", "other_string")
         .otherwise("other")
     )
