@@ -127,7 +127,7 @@ def _estimates(rows: DataFrame) -> DataFrame:
 def score_documents(docs: DataFrame, tables: StoredTables) -> DataFrame:
     """Counts, statistics and squared distance for every row of ``docs`` (doc_id, text, lang, source).
 
-    Null languages and sources form groups of their own.  A null text has no words.
+    Null languages and sources count as empty ones.  A null text has no words.
     Repeated rows are scored alike and each counts in the estimates.
     """
     rows = docs.select("doc_id", "text", "lang", "source")
@@ -135,13 +135,13 @@ def score_documents(docs: DataFrame, tables: StoredTables) -> DataFrame:
     schema = f"doc_id {id_type}, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
     rows = tables.store(rows.mapInPandas(_count, schema).select("*", *_statistics()), "statistics")
 
-    lang, source = F.coalesce("lang", F.lit("\0")), F.coalesce("source", F.lit("\0"))
+    lang, source = F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit(""))
     sizes = rows.groupBy(lang.alias("l"), source.alias("s")).count()
     small = F.col("count") < MIN_GROUP
     rest = sizes.filter(small).groupBy("l").agg(F.sum("count").alias("n_rest"))
     cells = sizes.join(rest, "l", "left").select(
         "l", "s",
-        F.when(~small, F.concat_ws("\1", "l", "s")).when(F.col("n_rest") >= MIN_GROUP, F.col("l")).otherwise("").alias("cell"),
+        F.when(~small, F.concat_ws("\t", "l", "s")).when(F.col("n_rest") >= MIN_GROUP, F.col("l")).otherwise("").alias("cell"),
     )
     rows = tables.store(rows.join(cells, (lang == F.col("l")) & (source == F.col("s"))).drop("l", "s"), "grouped")
 
