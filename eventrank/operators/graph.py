@@ -43,11 +43,6 @@ def labelled_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return weighted_edges(edges, by).select(*by, "src", "dst", edge_relation("src", "dst").alias("relation"), "n")
 
 
-def count_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number of edges (events) per group."""
-    return edges.groupBy(*by).agg(F.count(F.lit(1)).alias("n_edges"))
-
-
 def graph_sizes(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Events, vertices, ordered pairs, self-loop events and sinks per group.
 

@@ -265,13 +265,3 @@ def pagerank_fixed_point(
             rounds += ROUNDS_PER_JOB
             state = cut_lineage(state)
     return _finish(state, by, False)
-
-
-def pagerank_by_period(events: DataFrame, period: str = "year", tol: float = 1e-4, reset_prob: float = 0.15) -> DataFrame:
-    """An independent graph and threshold PageRank for each value of ``period``."""
-    edges = events.select(period, F.col("actor1_country").alias("src"), F.col("actor2_country").alias("dst"))
-    return pagerank_threshold(edges, tol=tol, reset_prob=reset_prob, by=[period])
-
-
-# The threshold variant stops once the scores have converged to the tolerance.
-pagerank_converge = pagerank_threshold

@@ -70,8 +70,8 @@ def top_per_group(df: DataFrame, by: Sequence[str], order, n: int, name: str = "
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
 
 
-def attach_vertex_names(ranks: DataFrame, vertices: DataFrame, id_col: str = "vertex_id") -> DataFrame:
-    """Numeric-id scores joined back to names: inner equi-join on ``id_col``.
+def attach_vertex_names(ranks: DataFrame, vertices: DataFrame, id_col: str | Sequence[str] = "vertex_id") -> DataFrame:
+    """Numeric-id scores joined back to names: inner equi-join on ``id_col``, one column or several.
 
     ``vertices`` has ``(id_col, name)``.  Ids that collide join every name that
     carries them, which is why the graph jobs key on names instead.

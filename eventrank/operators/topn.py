@@ -79,7 +79,3 @@ def newest_rows(df: DataFrame, n: int | None, date_col: str = "sqldate", id_col:
         return newer.unionByName(cut_rows)
     t = _threshold_for_largest(cut_rows, id_col, keep_on_cut)
     return newer.unionByName(cut_rows.where(F.col(id_col) >= F.lit(t)))
-
-
-# The newest-N cap of the two-year job, by day then event id.
-latest_events = newest_rows

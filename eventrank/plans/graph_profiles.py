@@ -209,7 +209,7 @@ def hash_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The JVM string hash, computed over UTF-16 code units in DuckDB.
-_HASH_SQL = """
+HASH_IDS = """
 countries AS (
   SELECT DISTINCT c AS country FROM (
     SELECT actor1_country AS c FROM world_events UNION ALL SELECT actor2_country FROM world_events
@@ -227,11 +227,11 @@ ids AS (
   FROM units
 )"""
 
-COUNTRY_VERTEX_IDS_SQL = "WITH" + _HASH_SQL + "\nSELECT country, vertex_id FROM ids"
+COUNTRY_VERTEX_IDS_SQL = "WITH" + HASH_IDS + "\nSELECT country, vertex_id FROM ids"
 
 HASH_ID_COLLISIONS_SQL = (
     "WITH"
-    + _HASH_SQL
+    + HASH_IDS
     + """
 SELECT vertex_id, count(*) AS n_countries, list_sort(list(country)) AS countries
 FROM ids GROUP BY vertex_id HAVING count(*) >= 2"""

@@ -98,10 +98,6 @@ def two_year_ranking(
     return write_rank_table(rank_two_years(stored, current, previous), f"{out}/ranking", current, previous)
 
 
-# Scores and positions of one code's events in two years, side by side.
-year_over_year_ranks = two_year_ranking
-
-
 def two_year_code_ranking(spark: SparkSession, data_dir: str, code: str = "061", out_dir: str | None = None) -> DataFrame:
     """Countries as targets of one exact event code, 2016 against 2015."""
     return two_year_ranking(spark, data_dir, code=code, match="exact", out_dir=out_dir)
@@ -147,11 +143,6 @@ def event_family_rank_report(spark: SparkSession, data_dir: str, prefix: str = "
     return read_json(spark, f"{out}/report", REPORT_SCHEMA)
 
 
-# The labelled report of a code family.
-event_rank_report = event_family_rank_report
-top_report_rows = report_rows
-
-
 def _cap_per_group(extract: DataFrame, group: str, cap: int | None) -> DataFrame:
     """Applies the newest-N cap within each group; groups under the cap pass whole."""
     if cap is None:

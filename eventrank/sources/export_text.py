@@ -42,12 +42,6 @@ def filter_record_width(lines: DataFrame, width: int = EXPORT_WIDTH) -> DataFram
     return lines.where(F.col("n_fields") == width)
 
 
-def project_positions(lines: DataFrame, columns: Sequence[str], positions: dict | None = None) -> DataFrame:
-    """Adds the named fields, as text, by their zero-based positions (overridable)."""
-    pos = positions or EXPORT_POSITIONS
-    return lines.select("*", *[field("fields", pos[c]).alias(c) for c in columns])
-
-
 def _typed(name: str, kind: str, positions: dict) -> Column:
     text = field("fields", positions[name])
     if kind in ("bigint", "int"):

@@ -11,17 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# JSON keys of the connector record and the columns they become.
-RECORD_KEYS = {
-    "SQLDATE": "sqldate",
-    "Year": "year",
-    "Actor1CountryCode": "actor1_country",
-    "Actor2CountryCode": "actor2_country",
-    "EventCode": "event_code",
-    "NumMentions": "num_mentions",
-}
-
-
 # Stands after the payload in a list; only a payload that is one whole value leaves it second.
 _END = "end of record"
 

@@ -12,15 +12,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def scan_event_table(spark: SparkSession, source: str, fmt: str = "parquet", rename: dict | None = None) -> DataFrame:
-    """Load an event table by catalog name or path, optionally renaming columns to ours.
-
-    ``source`` is a table name known to the catalog when ``fmt`` is None,
-    otherwise a path read with that format.
-    """
-    df = spark.table(source) if fmt is None else spark.read.format(fmt).load(source)
-    for old, new in (rename or {}).items():
-        df = df.withColumnRenamed(old, new)
-    return df

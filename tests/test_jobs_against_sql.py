@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventrank.plans import archive_feed, code_labels, event_quality, graph_profiles, json_feed, rankings, text_feed
+from eventrank.plans import archive_feed, code_labels, conflict_patterns, event_quality, graph_profiles, json_feed, rankings, text_feed
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -22,6 +22,8 @@ CHEAP = [
     (graph_profiles.country_vertex_ids, graph_profiles.COUNTRY_VERTEX_IDS_SQL),
     (graph_profiles.hash_id_collisions, graph_profiles.HASH_ID_COLLISIONS_SQL),
     (graph_profiles.pair_reciprocity, graph_profiles.PAIR_RECIPROCITY_SQL),
+    (conflict_patterns.conflict_episodes, conflict_patterns.CONFLICT_EPISODES_SQL),
+    (conflict_patterns.alliance_triangles, conflict_patterns.ALLIANCE_TRIANGLES_SQL),
     (event_quality.code_hierarchy_rollup, event_quality.CODE_HIERARCHY_ROLLUP_SQL),
     (event_quality.event_version_history, event_quality.EVENT_VERSION_HISTORY_SQL),
     (event_quality.dirty_country_codes, event_quality.DIRTY_COUNTRY_CODES_SQL),
@@ -53,6 +55,7 @@ RANKINGS = [
     (rankings.two_year_root_ranking, rankings.TWO_YEAR_ROOT_RANKING_SQL),
     (rankings.event_family_rank_report, rankings.EVENT_FAMILY_RANK_REPORT_SQL),
     (rankings.pagerank_all_years, rankings.PAGERANK_ALL_YEARS_SQL),
+    (conflict_patterns.id_keyed_conflict_rank, conflict_patterns.ID_KEYED_CONFLICT_RANK_SQL),
     (rankings.monthly_country_pagerank, rankings.MONTHLY_COUNTRY_PAGERANK_SQL),
     (rankings.pagerank_by_root_family, rankings.PAGERANK_BY_ROOT_FAMILY_SQL),
     (rankings.consecutive_year_rank_changes, rankings.CONSECUTIVE_YEAR_RANK_CHANGES_SQL),
