@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,26 +139,29 @@ def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, ta
 def spanning_forest(samples: np.ndarray) -> list[tuple[int, int]]:
     """Edges of a maximum spanning forest of the estimated similarities, from ``CANDIDATE`` up."""
     n, need = len(samples), CANDIDATE * samples.shape[1]
-    best, near = np.zeros(n), np.zeros(n, np.int64)
-    left = np.arange(1, n)
+    columns = np.ascontiguousarray(samples.T)
+    best, near, left = np.zeros(n, np.int64), np.zeros(n, np.int64), np.ones(n, bool)
     at, edges = 0, []
-    while len(left):
-        same = (samples[left] == samples[at]).sum(axis=1)
-        closer = same > best[left]
-        best[left[closer]], near[left[closer]] = same[closer], at
-        pick = int(np.argmax(best[left]))
-        at = int(left[pick])
+    for _ in range(n - 1):
+        left[at] = False
+        same = (columns == columns[:, at, None]).view(np.uint8).sum(axis=0, dtype=np.uint16)
+        closer = left & (same > best)
+        best[closer], near[closer] = same[closer], at
+        at = int(np.argmax(np.where(left, best, -1)))
         if best[at] >= need:
             edges.append((int(near[at]), at))
-        left = np.delete(left, pick)
     return edges
 
 
-def _forest(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.drop_duplicates("doc_id").sort_values("doc_id")
-    ids = pdf["doc_id"].to_numpy()
-    edges = spanning_forest(np.array([np.frombuffer(s, np.uint32) for s in pdf["samples"]]))
-    return pd.DataFrame([(min(ids[i], ids[j]), max(ids[i], ids[j])) for i, j in edges], columns=["a", "b"])
+def _forest(block: pa.Table) -> pa.Table:
+    ids, rows = np.unique(block["doc_id"].to_numpy(), return_index=True)
+    samples = block["samples"].to_pylist()
+    edges = spanning_forest(np.array([np.frombuffer(samples[row], np.uint32) for row in rows]))
+    kind = block.schema.field("doc_id").type
+    return pa.table({
+        "a": pa.array([ids[min(edge)] for edge in edges], kind),
+        "b": pa.array([ids[max(edge)] for edge in edges], kind),
+    })
 
 
 def candidate_pairs(signed: DataFrame, tables: StoredTables) -> DataFrame:
@@ -175,7 +179,7 @@ def candidate_pairs(signed: DataFrame, tables: StoredTables) -> DataFrame:
         hubs.select("doc_id", "band", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     )
     dealt = dealt.join(signed.select("doc_id", "samples"), "doc_id")
-    return dealt.groupBy("band", "block").applyInPandas(_forest, f"a {id_type}, b {id_type}").distinct()
+    return dealt.groupBy("band", "block").applyInArrow(_forest, f"a {id_type}, b {id_type}").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
