@@ -20,22 +20,35 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def word_edges(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` start and end; it holds words and spaces only."""
+    inside = (np.frombuffer(data, np.uint8) != 0x20).view(np.int8)
+    edges = np.diff(inside, prepend=np.int8(0), append=np.int8(0))
+    return np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
 def word_hashes(data: bytes) -> np.ndarray:
-    """A 64-bit hash for each word of ``data``, which holds words and spaces only."""
-    codes = np.frombuffer(data, np.uint8)
-    inside = codes != 0x20
-    edges = np.diff(inside.astype(np.int8), prepend=0, append=0)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    """A 64-bit hash for each word of ``data``, which holds words and spaces only.
+
+    Sums over all letters up to a place give the sum over a word as a difference, which
+    the inverse of the base's power at the word's start makes the same wherever it stands.
+    """
+    starts, ends = word_edges(data)
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sizes = ends - starts
-    letters = codes[inside].astype(np.uint64)
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(len(letters)) - np.repeat(first, sizes)
-    powers = np.full(int(sizes.max()) + 1, BASE, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    return mixed(np.add.reduceat((letters + np.uint64(1)) * powers[place], first) + sizes.astype(np.uint64))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    letters = np.frombuffer(data, np.uint8).astype(np.uint64)
+    letters += np.uint64(1)
+    letters *= _powers(BASE, len(data))
+    np.cumsum(letters, out=sums[1:])
+    inverse = _powers(pow(BASE, -1, 1 << 64), len(data))
+    return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def gram_hashes(words: np.ndarray, gram: int) -> np.ndarray:

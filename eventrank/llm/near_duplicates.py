@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.llm.components import connected_groups
-from eventrank.llm.hashing import gram_hashes, mixed, word_hashes
+from eventrank.llm.hashing import gram_hashes, mixed, word_edges, word_hashes
 from eventrank.llm.tables import StoredTables
 from eventrank.sources.tables import read_table
 
@@ -46,6 +46,8 @@ DRAWS = 1 << 14
 # Candidates compared in one task.  Larger bands are dealt to blocks anew in each band,
 # and every block holds the band's hub.
 BLOCK = 1_000
+# Cells of the filter that spares most texts the shuffle to their pair; at most so many are broadcast.
+FILTER_CELLS = 1 << 20
 SLICE_BYTES = 500_000
 
 SPACES = bytes(0x20 if b in b"\t\n\v\f\r" else b for b in range(256))
@@ -57,12 +59,15 @@ def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A text of fewer words is one shingle; a text without words has none.
     """
     data = [t.encode("utf-8", "surrogatepass").translate(SPACES) for t in texts]
-    hashes, at = word_hashes(b" ".join(data)), 0
+    joined = b" ".join(data)
+    hashes = word_hashes(joined)
+    grams = gram_hashes(hashes, SHINGLE)
+    ends = np.searchsorted(word_edges(joined)[0], np.cumsum([len(raw) + 1 for raw in data])).tolist()
     parts, counts, sizes = [], [], []
-    for raw in data:
-        n = len(raw.split())
-        found, repeats = np.unique(gram_hashes(hashes[at : at + n], min(SHINGLE, n)) if n else hashes[:0], return_counts=True)
-        at += n
+    for start, end in zip([0, *ends], ends):
+        n = end - start
+        own = grams[start : end - SHINGLE + 1] if n >= SHINGLE else gram_hashes(hashes[start:end], n) if n else hashes[:0]
+        found, repeats = np.unique(own, return_counts=True)
         parts.append(found)
         counts.append(repeats)
         sizes.append(len(found))
@@ -128,10 +133,17 @@ def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, ta
         return out
     starts = (np.cumsum(sizes) - sizes)[full]
     logs = np.log(weights)
+    step, shift, t, least = np.empty((4, len(logs)))
     for k, (r, b, rest) in enumerate(tables):
         own = ((shingles * np.uint64(2 * k + 1 + (k << 33))) >> np.uint64(50)).view(np.int64)
-        step = r.take(own)
-        least = rest.take(own) - step * np.floor(logs / step + b.take(own))
+        # Every index is in range; "clip" only lets take() write to the array as it goes.
+        for table, to in ((r, step), (b, shift), (rest, least)):
+            table.take(own, out=to, mode="clip")
+        np.divide(logs, step, out=t)
+        t += shift
+        np.floor(t, out=t)
+        t *= step
+        least -= t
         out[full, k] = mixed(np.minimum.reduceat(least, starts).view(np.uint64) + np.uint64(k))
     return out
 
@@ -170,12 +182,15 @@ def candidate_pairs(signed: DataFrame, tables: StoredTables) -> DataFrame:
     placed = signed.select("doc_id", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = tables.store(placed.join(shared, "band"), "members")
+    # Close copies share many bands.  Small bands of the same documents are compared once.
+    alike = members.groupBy("band", "n").agg(F.bit_xor(F.xxhash64("doc_id")).alias("set"))
+    alike = alike.withColumn("large", F.when(F.col("n") > BLOCK, F.col("band"))).dropDuplicates(["n", "set", "large"])
     blocks = F.ceil(F.col("n") / BLOCK)
     # The hub of a large band shares the most bands with the most documents.
     large = members.filter(F.col("n") > BLOCK)
     weight = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     hubs = large.join(weight, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("doc_id"), F.first("n").alias("n"))
-    dealt = members.select("doc_id", "band", F.pmod(F.xxhash64("doc_id", "band"), blocks).alias("block")).union(
+    dealt = members.join(alike.select("band"), "band", "left_semi").select("doc_id", "band", F.pmod(F.xxhash64("doc_id", "band"), blocks).alias("block")).union(
         hubs.select("doc_id", "band", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     )
     dealt = dealt.join(signed.select("doc_id", "samples"), "doc_id")
@@ -230,7 +245,9 @@ def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
     pairs = tables.store(candidate_pairs(alone, tables), "pairs")
 
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    compared = tables.store(texts.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS))
+    likely = texts.join(F.broadcast(needed.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
+    compared = tables.store(likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
     links = (
         pairs.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
