@@ -6,17 +6,18 @@ weighted sampling draws ``ROWS * BANDS`` samples from each set such that two set
 the same sample with a probability equal to their weighted Jaccard similarity.  Documents
 that agree in all samples of a band are candidates.
 
-Among the candidates of a band, only a maximum spanning forest of the estimated
-similarities is compared text by text.  It joins the same documents as all pairs would,
-at any threshold, with fewer pairs than documents.  Pairs of similarity 0.8 or more are
-links, and connected documents form a class.  Exact copies are one document throughout.
+Pairs of similarity 0.8 or more are links, and connected documents form a class.  First
+only a maximum spanning forest of the estimated similarities is compared text by text:
+it has fewer pairs than documents and finds most classes.  Estimates can err, so then
+the closest candidates in other classes are compared, and at last every candidate pair
+that still lies between two classes.  Exact copies are one document throughout.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -46,6 +47,8 @@ DRAWS = 1 << 14
 # Candidates compared in one task.  Larger bands are dealt to blocks anew in each band,
 # and every block holds the band's hub.
 BLOCK = 1_000
+# Candidates in other classes that each text is compared with after the forest; None is all of them.
+CLOSEST = (8, None)
 # Cells of the filter that spares most texts the shuffle to their pair; at most so many are broadcast.
 FILTER_CELLS = 1 << 20
 SLICE_BYTES = 500_000
@@ -176,12 +179,15 @@ def _forest(block: pa.Table) -> pa.Table:
     })
 
 
-def candidate_pairs(signed: DataFrame, tables: StoredTables) -> DataFrame:
-    """Pairs ``a, b`` worth comparing, from ``signed`` (doc_id, bands, samples)."""
-    id_type = signed.schema["doc_id"].dataType.simpleString()
+def band_members(signed: DataFrame) -> DataFrame:
+    """``band, doc_id, n`` for the bands that ``n`` > 1 documents of ``signed`` share."""
     placed = signed.select("doc_id", F.explode("bands").alias("band"))
-    shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = tables.store(placed.join(shared, "band"), "members")
+    return placed.join(placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "band")
+
+
+def forest_pairs(signed: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` to compare first, from ``signed`` (doc_id, bands, samples)."""
+    id_type = signed.schema["doc_id"].dataType.simpleString()
     # Close copies share many bands.  Small bands of the same documents are compared once.
     alike = members.groupBy("band", "n").agg(F.bit_xor(F.xxhash64("doc_id")).alias("set"))
     alike = alike.withColumn("large", F.when(F.col("n") > BLOCK, F.col("band"))).dropDuplicates(["n", "set", "large"])
@@ -197,6 +203,45 @@ def candidate_pairs(signed: DataFrame, tables: StoredTables) -> DataFrame:
     return dealt.groupBy("band", "block").applyInArrow(_forest, f"a {id_type}, b {id_type}").distinct()
 
 
+def _between(closest: int | None) -> Callable[[pa.Table], pa.Table]:
+    def pairs(block: pa.Table) -> pa.Table:
+        ids, classes, outside = (block[name].to_numpy() for name in ("doc_id", "class", "outside"))
+        samples = np.array([np.frombuffer(row, np.uint32) for row in block["samples"].to_pylist()])
+        others = np.flatnonzero(~outside)
+        columns = np.ascontiguousarray(samples[others].T)
+        a, b = [ids[:0]], [ids[:0]]
+        for at in np.flatnonzero(outside):
+            same = (columns == samples[at][:, None]).view(np.uint8).sum(axis=0, dtype=np.int64)
+            found = np.flatnonzero((same >= CANDIDATE * len(columns)) & (classes[others] != classes[at]))
+            near = ids[others[found[np.argsort(-same[found], kind="stable")[:closest]]]]
+            a.append(np.minimum(near, ids[at]))
+            b.append(np.maximum(near, ids[at]))
+        kind = block.schema.field("doc_id").type
+        return pa.table({"a": pa.array(np.concatenate(a), kind), "b": pa.array(np.concatenate(b), kind)})
+
+    return pairs
+
+
+def pairs_between_classes(signed: DataFrame, members: DataFrame, roots: DataFrame, closest: int | None) -> DataFrame:
+    """Candidate pairs ``a, b`` of different classes: the ``closest`` of each text in a band, or all.
+
+    Of two such texts at least one is outside the largest class of their band, so only
+    those outside it look for others.
+    """
+    id_type = signed.schema["doc_id"].dataType.simpleString()
+    placed = members.filter(F.col("n") <= BLOCK).join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("class"))
+    parts = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("set"))
+    bands = (
+        parts.groupBy("band")
+        .agg(F.count(F.lit(1)).alias("classes"), F.sum("size").alias("n"), F.bit_xor("set").alias("set"), F.max_by("class", F.struct("size", "class")).alias("largest"))
+        .filter("classes > 1").groupBy("n", "set").agg(F.min(F.struct("band", "largest")).alias("one")).select("one.*")
+    )
+    sides = F.when(F.col("class") != F.col("largest"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    dealt = placed.join(bands, "band").select("doc_id", "band", "class", F.explode(sides).alias("outside"))
+    dealt = dealt.join(signed.select("doc_id", "samples"), "doc_id")
+    return dealt.groupBy("band").applyInArrow(_between(closest), f"a {id_type}, b {id_type}").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
     """``doc_id, class_id`` for every row of ``docs``; the class is named by its smallest document id.
 
@@ -242,18 +287,28 @@ def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
     signed = tables.store(texts.mapInPandas(sign, f"doc_id {id_type}, copy_key binary, bands array<long>, samples binary"), "signed")
     firsts = tables.store(signed.groupBy("copy_key").agg(F.min("doc_id").alias("first_id")), "firsts")
     alone = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    pairs = tables.store(candidate_pairs(alone, tables), "pairs")
-
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS))
-    likely = texts.join(F.broadcast(needed.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
-    compared = tables.store(likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared")
-    links = (
-        pairs.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        .mapInPandas(compare, f"a {id_type}, b {id_type}")
-    )
-    roots = connected_groups(links, tables)
+    members = tables.store(band_members(alone), "members")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+        cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS))
+        likely = texts.join(F.broadcast(needed.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
+        compared = tables.store(likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), name)
+        return (
+            pairs.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .mapInPandas(compare, f"a {id_type}, b {id_type}")
+        )
+
+    done = tables.store(forest_pairs(alone, members), "pairs")
+    roots = connected_groups(links(done, "compared"), tables)
+    for step, closest in enumerate(CLOSEST):
+        pairs = pairs_between_classes(alone, members, roots, closest).join(done, ["a", "b"], "left_anti")
+        pairs = tables.store(pairs, f"pairs_{step}")
+        if not pairs.isEmpty():
+            found = links(pairs, f"compared_{step}").union(roots.select("node", "root"))
+            roots = connected_groups(found, tables, f"between_{step}")
+            done = done.union(pairs)
     copies = signed.select("doc_id", "copy_key").distinct().join(firsts, "copy_key").join(roots, F.col("first_id") == F.col("node"), "left")
     classes = copies.select(F.col("doc_id").alias("id"), F.coalesce("root", "first_id").alias("class"))
     return docs.select("doc_id").join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))

@@ -76,6 +76,21 @@ def test_near_duplicates(spark):
     assert {r["doc_id"] for r in kept.collect()} == {3, 5, 1, 20, 21, 22, 23, None}
 
 
+def with_changes(text: list[str], places: range) -> list[str]:
+    return [f"changed{i}" if i in places else w for i, w in enumerate(text)]
+
+
+def test_near_duplicates_in_chains(spark):
+    rows = []
+    for i in range(60):
+        first = words(100 + i, 320)
+        second = with_changes(first, range(20, 21))
+        third = with_changes(second, range(40, 280, 40))  # 0.81 from the second, 0.78 from the first
+        rows += [(10 * i + j, " ".join(text), "") for j, text in enumerate((first, second, third))]
+    found = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA), StoredTables(spark, "test")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {doc_id: doc_id // 10 * 10 for doc_id, *_ in rows}
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(10, 60)] + [(5, 60), (70, 71), (72, 71), (80, 80), (90, 91), (91, 90)]
     found = connected_groups(spark.createDataFrame(pairs, "a long, b long"), StoredTables(spark, "test")).collect()
