@@ -44,8 +44,8 @@ CANDIDATE = 0.6
 FREQUENCY_BITS = 18
 # Entries of the table of random numbers from which each sample draws.
 DRAWS = 1 << 14
-# Candidates compared in one task.  Larger bands are dealt to blocks anew in each band,
-# and every block holds the band's hub.
+# Candidates compared in one block.  For the forest, larger bands are dealt to blocks anew in
+# each band, and every block holds the band's hub.  Later any two parts of a band share a block.
 BLOCK = 1_000
 # Candidates in other classes that each text is compared with after the forest; None is all of them.
 CLOSEST = (8, None)
@@ -226,20 +226,28 @@ def pairs_between_classes(signed: DataFrame, members: DataFrame, roots: DataFram
     """Candidate pairs ``a, b`` of different classes: the ``closest`` of each text in a band, or all.
 
     Of two such texts at least one is outside the largest class of their band, so only
-    those outside it look for others.
+    those outside it look for others.  Both sides of a large band are dealt to parts, and
+    every part of the one meets every part of the other.
     """
     id_type = signed.schema["doc_id"].dataType.simpleString()
-    placed = members.filter(F.col("n") <= BLOCK).join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("class"))
+    placed = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("class"))
     parts = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("set"))
     bands = (
         parts.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("classes"), F.sum("size").alias("n"), F.bit_xor("set").alias("set"), F.max_by("class", F.struct("size", "class")).alias("largest"))
-        .filter("classes > 1").groupBy("n", "set").agg(F.min(F.struct("band", "largest")).alias("one")).select("one.*")
+        .agg(F.count(F.lit(1)).alias("classes"), F.sum("size").alias("n"), F.bit_xor("set").alias("set"), F.max("size").alias("most"), F.max_by("class", F.struct("size", "class")).alias("largest"))
+        .filter("classes > 1").groupBy("n", "set").agg(F.min(F.struct("band", "largest", "most")).alias("one")).select("n", "one.*")
     )
     sides = F.when(F.col("class") != F.col("largest"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    dealt = placed.join(bands, "band").select("doc_id", "band", "class", F.explode(sides).alias("outside"))
+    # A band of up to BLOCK texts is one block; of a larger one, each part fills half a block.
+    rows, columns = (F.when(F.col("n") > BLOCK, F.ceil(2 * size / BLOCK)).otherwise(F.lit(1).cast("long")) for size in (F.col("n") - F.col("most"), F.col("n")))
+    dealt = placed.join(bands, "band").select("doc_id", "band", "class", rows.alias("rows"), columns.alias("columns"), F.explode(sides).alias("outside"))
+    outside = F.col("outside")
+    own = F.pmod(F.xxhash64("doc_id", "band"), F.when(outside, F.col("rows")).otherwise(F.col("columns")))
+    met = F.sequence(F.lit(0).cast("long"), F.when(outside, F.col("columns")).otherwise(F.col("rows")) - 1)
+    dealt = dealt.select("doc_id", "band", "class", "outside", own.alias("own"), F.explode(met).alias("met"))
+    dealt = dealt.select("doc_id", "band", "class", "outside", F.when(outside, F.col("own")).otherwise(F.col("met")).alias("row"), F.when(outside, F.col("met")).otherwise(F.col("own")).alias("column"))
     dealt = dealt.join(signed.select("doc_id", "samples"), "doc_id")
-    return dealt.groupBy("band").applyInArrow(_between(closest), f"a {id_type}, b {id_type}").distinct()
+    return dealt.groupBy("band", "row", "column").applyInArrow(_between(closest), f"a {id_type}, b {id_type}").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:

@@ -91,6 +91,18 @@ def test_near_duplicates_in_chains(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {doc_id: doc_id // 10 * 10 for doc_id, *_ in rows}
 
 
+def test_near_duplicates_in_large_bands(spark, monkeypatch):
+    monkeypatch.setattr("eventrank.llm.near_duplicates.BLOCK", 2)
+    template = words(7, 400)
+    rows = []
+    for i in range(40):
+        first = with_changes(template, range(i % 8, 400, 100))
+        first = [w.replace("changed", f"edit{i}x") for w in first]
+        rows += [(2 * i, " ".join(first), ""), (2 * i + 1, " ".join(with_changes(first, range(203, 400, 70))), "")]
+    found = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA), StoredTables(spark, "test")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {doc_id: doc_id // 2 * 2 for doc_id, *_ in rows}
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(10, 60)] + [(5, 60), (70, 71), (72, 71), (80, 80), (90, 91), (91, 90)]
     found = connected_groups(spark.createDataFrame(pairs, "a long, b long"), StoredTables(spark, "test")).collect()
