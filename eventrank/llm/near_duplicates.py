@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.llm.components import connected_groups
-from eventrank.llm.hashing import gram_hashes, mixed, word_edges, word_hashes
+from eventrank.llm.hashing import MIX, gram_hashes, mixed, word_edges, word_hashes
 from eventrank.llm.tables import StoredTables
 from eventrank.sources.tables import read_table
 
@@ -42,8 +42,8 @@ CANDIDATE = 0.6
 # Document frequencies are counted in so many cells.  A shingle in fewer than about one
 # of 500 documents counts as rare, however large the corpus is.
 FREQUENCY_BITS = 18
-# Entries of the table of random numbers from which each sample draws.
-DRAWS = 1 << 14
+# Bits of a hash that choose among equally likely values of a random number.
+QUANTILE_BITS = 12
 # Candidates compared in one block.  For the forest, larger bands are dealt to blocks anew in
 # each band, and every block holds the band's hub.  Later any two parts of a band share a block.
 BLOCK = 1_000
@@ -113,22 +113,26 @@ def rarity(docs: DataFrame) -> np.ndarray:
     return 1 + np.log((1 + n_docs) / (1 + np.minimum(seen, n_docs)))
 
 
-def random_numbers() -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each sample, tables of r, b and ln c + r (b - 1), in the terms of ``sample_sets``."""
-    tables = []
-    for k in range(ROWS * BANDS):
-        random = np.random.Generator(np.random.PCG64(k))
-        r, c, b = random.gamma(2, 1, DRAWS), random.gamma(2, 1, DRAWS), random.random(DRAWS)
-        tables.append((r, b, np.log(c) + r * (b - 1)))
-    return tables
+def random_numbers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tables that turn parts of a hash into x, y and ln c, in the terms of ``sample_sets``.
+
+    Large y decide which shingle of a long text is drawn.  So the table of y has 1,024
+    entries for every halving of the hash, and stays as fine however long a text is.
+    """
+    middles = (np.arange(1 << QUANTILE_BITS) + 0.5) / (1 << QUANTILE_BITS)
+    grid = np.linspace(0, 40, 400_001)
+    c = np.interp(middles, 1 - (1 + grid) * np.exp(-grid), grid)
+    hashes = (((np.arange((64 << 10) + 1) + (1023 << 10)) << 42) + (1 << 41)).view(np.float64)
+    return -np.log(middles), np.maximum(64 * np.log(2) - np.log(hashes), 0), np.log(c)
 
 
-def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, tables: list[tuple]) -> np.ndarray:
+def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, tables: tuple) -> np.ndarray:
     """Samples of each set, as hashes: one row per set, ``ROWS * BANDS`` columns.
 
-    For a shingle of weight S and random numbers r, c (gamma) and b (uniform) that
-    belong to it, t = floor(ln S / r + b) and ln a = ln c - r (t - b + 1); the shingle
-    with the smallest a is the sample.  That a tells the shingle and its t apart.
+    For a shingle of weight S and random numbers x, y (exponential) and c (gamma) that a
+    hash of it and of the sample's number gives, t = floor((ln S + x) / (x + y)) and
+    ln a = ln c - y - (x + y) t; the shingle with the smallest a is the sample.  That a
+    tells the shingle and its t apart.
     """
     out = np.zeros((len(sizes), ROWS * BANDS), np.uint64)
     full = np.flatnonzero(sizes)
@@ -136,16 +140,23 @@ def sample_sets(shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, ta
         return out
     starts = (np.cumsum(sizes) - sizes)[full]
     logs = np.log(weights)
-    step, shift, t, least = np.empty((4, len(logs)))
-    for k, (r, b, rest) in enumerate(tables):
-        own = ((shingles * np.uint64(2 * k + 1 + (k << 33))) >> np.uint64(50)).view(np.int64)
-        # Every index is in range; "clip" only lets take() write to the array as it goes.
-        for table, to in ((r, step), (b, shift), (rest, least)):
-            table.take(own, out=to, mode="clip")
-        np.divide(logs, step, out=t)
-        t += shift
+    x, y, least, t = np.empty((4, len(logs)))
+    low = np.uint64((1 << QUANTILE_BITS) - 1)
+    factors = mixed(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+    for k, factor in enumerate(factors):
+        own = shingles * factor
+        own ^= own >> np.uint64(32)
+        own *= np.uint64(MIX)
+        # Every index but that of hash 0 is in range; "clip" also lets take() write to the array as it goes.
+        tables[0].take((own & low).view(np.int64), out=x, mode="clip")
+        tables[2].take((own >> np.uint64(QUANTILE_BITS) & low).view(np.int64), out=least, mode="clip")
+        tables[1].take((own.astype(np.float64).view(np.int64) >> 42) - (1023 << 10), out=y, mode="clip")
+        least -= y
+        y += x
+        np.add(logs, x, out=t)
+        t /= y
         np.floor(t, out=t)
-        t *= step
+        t *= y
         least -= t
         out[full, k] = mixed(np.minimum.reduceat(least, starts).view(np.uint64) + np.uint64(k))
     return out

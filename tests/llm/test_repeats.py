@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from eventrank.llm.components import connected_groups
 from eventrank.llm.decontamination import benchmark_hits, contamination
-from eventrank.llm.near_duplicates import first_of_each_class, near_duplicate_classes
+from eventrank.llm.near_duplicates import first_of_each_class, near_duplicate_classes, random_numbers, sample_sets
 from eventrank.llm.repeated_strings import remove_repeated_strings
 from eventrank.llm.sentence_spans import remove_repeated_spans
 from eventrank.llm.tables import StoredTables
@@ -103,6 +104,15 @@ def test_near_duplicates_in_large_bands(spark, monkeypatch):
     assert {r["doc_id"]: r["class_id"] for r in found} == {doc_id: doc_id // 2 * 2 for doc_id, *_ in rows}
 
 
+def test_samples_of_long_texts():
+    n = 100_000
+    shingles = np.random.default_rng(1).integers(0, 2**64, 2 * n, dtype=np.uint64)
+    sets = np.concatenate([shingles[:n], shingles[n // 9 : n + n // 9], shingles[n:]])  # 0.8, then nearly nothing in common
+    one, near, other = sample_sets(sets, np.full(len(sets), 5.0), np.array([n] * 3), random_numbers())
+    assert 0.6 < (one == near).mean() < 0.95
+    assert (one == other).mean() < 0.05
+
+
 def test_components(spark):
     pairs = [(i, i + 1) for i in range(10, 60)] + [(5, 60), (70, 71), (72, 71), (80, 80), (90, 91), (91, 90)]
     found = connected_groups(spark.createDataFrame(pairs, "a long, b long"), StoredTables(spark, "test")).collect()
