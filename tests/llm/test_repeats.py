@@ -9,7 +9,14 @@ import pytest
 
 from eventrank.llm.components import connected_groups
 from eventrank.llm.decontamination import benchmark_hits, contamination
-from eventrank.llm.near_duplicates import first_of_each_class, near_duplicate_classes, random_numbers, sample_sets
+from eventrank.llm.near_duplicates import (
+    band_members,
+    first_of_each_class,
+    near_duplicate_classes,
+    pairs_between_classes,
+    random_numbers,
+    sample_sets,
+)
 from eventrank.llm.repeated_strings import remove_repeated_strings
 from eventrank.llm.sentence_spans import remove_repeated_spans
 from eventrank.llm.tables import StoredTables
@@ -92,16 +99,12 @@ def test_near_duplicates_in_chains(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {doc_id: doc_id // 10 * 10 for doc_id, *_ in rows}
 
 
-def test_near_duplicates_in_large_bands(spark, monkeypatch):
-    monkeypatch.setattr("eventrank.llm.near_duplicates.BLOCK", 2)
-    template = words(7, 400)
-    rows = []
-    for i in range(40):
-        first = with_changes(template, range(i % 8, 400, 100))
-        first = [w.replace("changed", f"edit{i}x") for w in first]
-        rows += [(2 * i, " ".join(first), ""), (2 * i + 1, " ".join(with_changes(first, range(203, 400, 70))), "")]
-    found = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA), StoredTables(spark, "test")).collect()
-    assert {r["doc_id"]: r["class_id"] for r in found} == {doc_id: doc_id // 2 * 2 for doc_id, *_ in rows}
+def test_all_texts_of_a_large_band_meet(spark, monkeypatch):
+    monkeypatch.setattr("eventrank.llm.near_duplicates.BLOCK", 6)
+    signed = spark.createDataFrame([(i, [1], np.full(64, i // 2, np.uint32).tobytes()) for i in range(40)], "doc_id long, bands array<long>, samples binary")
+    roots = spark.createDataFrame([(2, 0), (3, 0)], "node long, root long")
+    found = pairs_between_classes(signed, band_members(signed), roots, None).collect()
+    assert sorted(map(tuple, found)) == [(i, i + 1) for i in range(0, 40, 2) if i != 2]
 
 
 def test_samples_of_long_texts():
