@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventrank.llm.hashing import gram_hashes, word_hashes
+from eventrank.llm.tables import StoredTables
 from eventrank.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -128,13 +129,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An item of fewer than ``SPAN`` words is one span; one without words hits nothing.
     Null texts have no words.  Repeated rows give repeated results.  With a benchmark
-    of several blocks, each document has a row per block.
+    of several blocks, the rows are stored with a key that brings their results together.
     """
     docs = docs.select("doc_id", "text")
     items = benchmark.filter("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = max(1, math.ceil(1.5 * chars / BLOCK_CHARS))
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, ranges array<array<int>>, items array<string>"
+    if n_blocks > 1:
+        docs = StoredTables(docs.sparkSession, "benchmark-hits").store(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    keys = [name for name in docs.columns if name != "text"]
+    schema = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in keys) + ", n_words long, ranges array<array<int>>, items array<string>"
 
     def scan(index):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,7 +151,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         rows += match_texts(index.value, texts)
                         texts, size = [], 0
                 out = pd.DataFrame(rows, columns=["n_words", "ranges", "items"])
-                out.insert(0, "doc_id", pdf["doc_id"].to_numpy())
+                for at, name in enumerate(keys):
+                    out.insert(at, name, pdf[name].to_numpy())
                 yield out
 
         return run
@@ -160,8 +165,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if n_blocks == 1:
         return parts[0]
     return (
-        reduce(DataFrame.union, parts).groupBy("doc_id")
-        .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("ranges")).alias("ranges"), F.flatten(F.collect_list("items")).alias("items"))
+        reduce(DataFrame.union, parts).groupBy("row")
+        .agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("ranges")).alias("ranges"), F.flatten(F.collect_list("items")).alias("items"))
+        .drop("row")
     )
 
 

@@ -139,3 +139,12 @@ def test_benchmark_hits(spark, monkeypatch, block_chars):
         7: (404, 4, 1, False), 8: (0, 0, 0, False),
     }
     assert benchmark_hits(docs_frame, items.limit(0)).count() == len(rows)
+
+
+def test_repeated_rows_with_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr("eventrank.llm.decontamination.BLOCK_CHARS", 400)
+    items = [words(i, 20) for i in range(1, 9)]
+    rows = [(1, " ".join(items[0]), ""), (1, " ".join(items[0]), ""), (None, " ".join(items[1]), ""), (None, "nothing", "")]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = contamination(spark.createDataFrame(rows, SCHEMA), benchmark).select("doc_id", "n_words", "n_hit", "n_items").collect()
+    assert sorted(map(tuple, found), key=repr) == [(1, 20, 20, 1), (1, 20, 20, 1), (None, 1, 0, 0), (None, 20, 20, 1)]
