@@ -66,16 +66,24 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block of texts; the words are in order of their hashes, with how often they occur in texts to learn from."""
+    """One row per block of texts; its words come with how often they occur in texts to learn from.
+
+    The most frequent words have the lowest codes, so that most bytes but the codes' last
+    ones are 0.  These lie apart and take next to no space.
+    """
     number = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
 
     def block() -> pa.RecordBatch:
         found, sizes = tokens(texts)
-        words, codes = np.unique(found, return_inverse=True)
+        words, codes, n = np.unique(found, return_inverse=True, return_counts=True)
+        order = np.argsort(-n, kind="stable")
+        code = np.empty(len(order), "<u4")
+        code[order] = np.arange(len(order))
+        words, codes = words[order], code[codes]
         counts = np.bincount(codes[np.repeat(np.array(learn), sizes)], minlength=len(words))
         return pa.RecordBatch.from_pydict({
             "block": [number], "doc_ids": pa.array([ids], pa.list_(kind)), "learn": [learn], "sizes": [sizes.astype(np.int32)],
-            "codes": [codes.astype(np.uint32).tobytes()], "words": [words.tobytes()], "counts": [counts.tobytes()],
+            "codes": [codes.view(np.uint8).reshape(-1, 4).T.tobytes()], "words": [words.tobytes()], "counts": [counts.tobytes()],
         })
 
     ids, texts, learn, size, kind = [], [], [], 0, None
@@ -98,7 +106,7 @@ class Block:
 
     def __init__(self, row: dict):
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.codes = np.frombuffer(row["codes"], np.uint32)
+        self.codes = np.frombuffer(row["codes"], np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
         self.sizes = np.array(row["sizes"])
         self.learn = np.repeat(np.array(row["learn"], bool), self.sizes)
 
@@ -283,6 +291,8 @@ def class_bigram_scores(docs: DataFrame, tables: StoredTables, learn: Column) ->
     chosen = F.when(F.col("word") == int(END.view(np.int64)), F.lit(END_CLASS)).otherwise(F.coalesce(chosen, F.lit(RARE_CLASS))).cast("short")
     known = tables.store(vocabulary.join(classes, "word", "left").select("word", "n", chosen.alias("class")), "known")
 
+    tables.drop("vocabulary")
+
     class_tokens, class_words = np.zeros((2, CLASSES))
     for row in known.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
         class_tokens[row["class"]], class_words[row["class"]] = row["n"], row["words"]
