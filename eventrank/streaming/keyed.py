@@ -9,6 +9,8 @@ so a batch replayed after a restart reproduces its own slice and nothing else.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,9 +66,9 @@ def streaming_event_upsert(
     return current if current is not None else spark.createDataFrame([], WORLD_EVENT_SCHEMA)
 
 
-def _new_first_arrivals(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
+def _new_first_arrivals(spark: SparkSession, batch: DataFrame, out: str, batch_id: int, more: Sequence[str]) -> DataFrame:
     """Events of the batch never seen in an earlier batch, each as its earliest version in the batch."""
-    cols = [c for c in FIRST_SEEN_COLUMNS if c != "event_id"] + ["year"]
+    cols = [c for c in FIRST_SEEN_COLUMNS if c != "event_id"] + ["year", *more]
     first = first_versions(batch.select("event_id", *cols), cols).withColumn("id_block", F.floor(F.col("event_id") / ID_BLOCK))
     first = cut_lineage(first)
     # The distinct blocks of one batch: at most one row per million event ids.
@@ -76,11 +78,15 @@ def _new_first_arrivals(spark: SparkSession, batch: DataFrame, out: str, batch_i
     return first.join(seen, ["id_block", "event_id"], "left_anti").select("event_id", *cols, "id_block")
 
 
-def _track_first_arrivals(spark: SparkSession, source: str, out: str, max_files: int | None, also=None) -> None:
+def track_first_arrivals(spark: SparkSession, source: str, out: str, max_files: int | None, also=None, more: Sequence[str] = ()) -> None:
+    """Writes each event at its first arrival, with the columns ``more`` besides the usual ones.
+
+    ``also(new, batch_id)`` gets the first arrivals of every batch.
+    """
     events = read_stream(spark, source, WORLD_EVENT_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = cut_lineage(_new_first_arrivals(spark, batch, out, batch_id))
+        new = cut_lineage(_new_first_arrivals(spark, batch, out, batch_id, more))
         write_batch(new, out, "first_seen", batch_id, ("id_block",))
         newest = batch.agg(F.max("date_added").alias("newest_added"))
         write_batch(newest, out, "progress", batch_id)
@@ -95,7 +101,7 @@ def streaming_first_seen_events(
 ) -> DataFrame:
     """Passes on each event once, at its first arrival; seen ids persist across restarts."""
     out = out_dir or output_path(spark, "streaming_first_seen_events")
-    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger)
+    track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger)
     return read_batches(spark, out, "first_seen", FIRST_SEEN_SCHEMA).select(*FIRST_SEEN_COLUMNS)
 
 
@@ -109,7 +115,7 @@ def streaming_pair_counts(
         pairs = filter_actors_nonempty(new).groupBy("year", F.col("actor1_country").alias("src"), F.col("actor2_country").alias("dst"))
         write_batch(pairs.agg(F.count(F.lit(1)).alias("n")), out, "pair_counts", batch_id)
 
-    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger, also=count_pairs)
+    track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger, also=count_pairs)
     running = read_batches(spark, out, "pair_counts", PAIR_SCHEMA)
     return running.groupBy("year", "src", "dst").agg(F.sum("n").cast("long").alias("n"))
 
@@ -149,6 +155,6 @@ def streaming_daily_counts_late_cutoff(
         done = read_batches(spark, out, "closed_days", CLOSED_SCHEMA, before=batch_id).select("event_day")
         write_batch(closed.join(done, "event_day", "left_anti"), out, "closed_days", batch_id)
 
-    _track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger, also=count_days)
+    track_first_arrivals(spark, source or table_glob(data_dir, "world_events"), out, max_files_per_trigger, also=count_days)
     counts = read_batches(spark, out, "day_counts", DAY_SCHEMA)
     return counts.groupBy("event_day").agg(F.sum("n_events").cast("long").alias("n_events"))
