@@ -33,14 +33,13 @@ on the checkpointed state.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventrank.operators.graph import weighted_edges
-from eventrank.session import cut_lineage
+from eventrank.session import cut_lineage, static_plans
 
 # Rounds planned into one Spark job between two checkpoints.
 ROUNDS_PER_JOB = 8
@@ -51,29 +50,6 @@ ROUNDS_PER_JOB = 8
 LINK_ROWS_PER_PARTITION = 200_000
 
 
-@contextmanager
-def _static_plans(spark) -> Iterator[None]:
-    """Plans the loop's rounds once and cheaply, then restores the session settings.
-
-    A round moves a few rows per vertex.  Adaptive execution would re-optimise
-    the whole multi-round plan after every stage, and constraint propagation
-    (which only adds not-null filters here) grows faster than the plan; neither
-    gains anything on data this small.
-    """
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.constraintPropagation.enabled": "false"}
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-
-
 def _check_reset(reset_prob: float) -> None:
     if not 0.0 < reset_prob < 1.0:
         raise ValueError("reset_prob must lie strictly between 0 and 1")
@@ -196,7 +172,7 @@ def pagerank_threshold(
     if not tol > 0:
         raise ValueError("tol must be positive")
     graphs = _Graphs(edges, by, weight)
-    with _static_plans(edges.sparkSession):
+    with static_plans(edges.sparkSession):
         state = graphs.initial(reset_prob, reset_prob)
         rounds = 0
         while state.where(F.col("delta") > F.lit(tol)).take(1):
@@ -221,7 +197,7 @@ def pagerank_fixed(
     _check_reset(reset_prob)
     start = reset_prob if initial is None else float(initial)
     graphs = _Graphs(edges, by, weight)
-    with _static_plans(edges.sparkSession):
+    with static_plans(edges.sparkSession):
         state = graphs.initial(start, 0.0)
         done = 0
         while done < max_iter:
@@ -252,7 +228,7 @@ def pagerank_fixed_point(
     graphs = _Graphs(edges, by, weight)
     bound = rel_tol * reset_prob * reset_prob / (1.0 - reset_prob)
     keys = list(by)
-    with _static_plans(edges.sparkSession):
+    with static_plans(edges.sparkSession):
         state = graphs.initial(reset_prob, reset_prob)
         rounds = 0
         while True:

@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 from eventrank.functions.scalars import yyyymmdd_to_date
 from eventrank.operators.events import A1, A2, latest_versions_where, project_edges
 from eventrank.operators.joins import as_of_join, span_join
-from eventrank.plans.conflict_patterns import CONFLICT_EPISODES_SQL, conflict_episodes
+from eventrank.plans.conflict_patterns import CONFLICT_EPISODES_SQL, between_two, conflict_episodes, named
 from eventrank.plans.rankings import scores_by
 from eventrank.plans.sql_parts import CLEAN_EVENTS, threshold_pagerank
 from eventrank.session import cut_lineage
 from eventrank.sources.tables import read_table
 
-NAMED = (F.col(A1) != "") & (F.col(A2) != "")
-
-
 def fights_by_prior_rank(spark: SparkSession, data_dir: str, root: str = "19") -> DataFrame:
     """Every fight event with each country's score and position in its last monthly ranking before the event's month."""
-    keep = NAMED & (F.col("event_root_code") == root)
+    keep = named() & (F.col("event_root_code") == root)
     fights = cut_lineage(latest_versions_where(read_table(spark, data_dir, "world_events"), ["month_year", A1, A2], keep).drop("date_added"))
     ranked = scores_by(project_edges(fights, by=["month_year"]), ["month_year"])
     states = cut_lineage(ranked.withColumn("rank_month", F.col("month_year")))
@@ -52,7 +49,7 @@ def conflict_side_takers(spark: SparkSession, data_dir: str) -> DataFrame:
     act towards adds no more rows than there are days and actors.
     """
     score = F.when(F.abs("goldstein") < float("inf"), F.col("goldstein")).otherwise(0.0)
-    events = latest_versions_where(read_table(spark, data_dir, "world_events"), ["sqldate", "goldstein", A1, A2], NAMED)
+    events = latest_versions_where(read_table(spark, data_dir, "world_events"), ["sqldate", "goldstein", A1, A2], named())
     days = (
         events.groupBy(F.col(A1).alias("third_country"), F.col(A2).alias("side"), yyyymmdd_to_date("sqldate").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(score).alias("impact"))
@@ -98,7 +95,7 @@ def relation_turning_points(spark: SparkSession, data_dir: str, months: int = 12
     months, so months without events count as 0.
     """
     score = F.col("goldstein")
-    keep = NAMED & (F.col(A1) != F.col(A2)) & (F.abs(score) < float("inf"))
+    keep = between_two() & (F.abs(score) < float("inf"))
     events = latest_versions_where(read_table(spark, data_dir, "world_events"), ["sqldate", "goldstein", A1, A2], keep)
     month = F.trunc(yyyymmdd_to_date("sqldate"), "month")
     sums = events.groupBy(F.least(A1, A2).alias("country_a"), F.greatest(A1, A2).alias("country_b"), month.alias("month")).agg(F.sum(score).alias("impact"))

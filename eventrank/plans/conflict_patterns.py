@@ -19,12 +19,14 @@ from eventrank.session import cut_lineage
 from eventrank.sources.tables import read_table
 
 
-def _named() -> Column:
+def named() -> Column:
+    """Both countries are non-NULL and non-empty."""
     return (F.col(A1) != "") & (F.col(A2) != "")
 
 
-def _between_two() -> Column:
-    return _named() & (F.col(A1) != F.col(A2))
+def between_two() -> Column:
+    """Both countries are named and different."""
+    return named() & (F.col(A1) != F.col(A2))
 
 
 def conflict_episodes(spark: SparkSession, data_dir: str, root: str = "19", quiet_days: int = 30) -> DataFrame:
@@ -33,7 +35,7 @@ def conflict_episodes(spark: SparkSession, data_dir: str, root: str = "19", quie
     A pair is the same whichever country acts.  Events are counted per pair and day
     first, so the window over a pair holds no more rows than there are days.
     """
-    keep = _between_two() & (F.col("event_root_code") == root)
+    keep = between_two() & (F.col("event_root_code") == root)
     events = latest_versions_where(read_table(spark, data_dir, "world_events"), ["sqldate", A1, A2], keep)
     days = (
         events.select(F.least(A1, A2).alias("country_a"), F.greatest(A1, A2).alias("country_b"), A1, yyyymmdd_to_date("sqldate").alias("day"))
@@ -74,7 +76,7 @@ def alliance_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     root of twice the number of ties pointing away, so hubs do not multiply the work.
     """
     score = F.col("goldstein")
-    keep = _between_two() & score.isNotNull() & ~F.isnan(score) & (F.abs(score) < float("inf"))
+    keep = between_two() & score.isNotNull() & ~F.isnan(score) & (F.abs(score) < float("inf"))
     events = latest_versions_where(read_table(spark, data_dir, "world_events"), ["year", "goldstein", A1, A2], keep)
     sums = events.groupBy("year", F.least(A1, A2).alias("a"), F.greatest(A1, A2).alias("b")).agg(F.round(F.sum("goldstein"), 6).alias("total"))
     ties = cut_lineage(sums.where("total != 0").select("year", "a", "b", (F.col("total") < 0).cast("int").alias("enemy")))
@@ -119,7 +121,7 @@ def id_keyed_conflict_rank(spark: SparkSession, data_dir: str, root: str = "19")
     Countries that share an id are one vertex: all of them get its score, which
     counts the events of each.
     """
-    keep = _named() & (F.col("event_root_code") == root)
+    keep = named() & (F.col("event_root_code") == root)
     events = latest_versions_where(read_table(spark, data_dir, "world_events"), ["year", A1, A2], keep)
     countries, pairs = build_graph(project_edges(events, by=["year"]), by=["year"])
     scores = pagerank_threshold(

@@ -9,6 +9,8 @@ setting itself before calling a job.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +44,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def static_plans(spark: SparkSession) -> Iterator[None]:
+    """Plans the rounds of a loop once and cheaply, then restores the session settings.
+
+    For rounds that move a few rows per vertex of a graph.  Adaptive execution would
+    re-optimise the whole plan after every stage.  Constraint propagation only adds
+    not-null filters here, but grows faster than the plan, and checkpoints hand its
+    constraints on to later rounds.  Neither gains anything on data this small.
+    """
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.constraintPropagation.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
