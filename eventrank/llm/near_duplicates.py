@@ -8,9 +8,10 @@ that agree in all samples of a band are candidates.
 
 Pairs of similarity 0.8 or more are links, and connected documents form a class.  First
 only a maximum spanning forest of the estimated similarities is compared text by text:
-it has fewer pairs than documents and finds most classes.  Estimates can err, so then
-the closest candidates in other classes are compared, and at last every candidate pair
-that still lies between two classes.  Exact copies are one document throughout.
+it has fewer pairs than documents and finds most classes.  Estimates can err, so then all
+candidates that still lie between two classes are compared.  This happens in blocks, as a
+product of matrices, and a block gives no more links than it has classes.  Exact copies are
+one document throughout.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrank.llm.components import connected_groups
-from eventrank.llm.hashing import MIX, gram_hashes, mixed, word_edges, word_hashes
+from eventrank.llm.hashing import BASE, MIX, gram_hashes, mixed, word_edges, word_hashes
 from eventrank.llm.tables import StoredTables
 from eventrank.sources.tables import read_table
 
@@ -47,8 +48,8 @@ QUANTILE_BITS = 12
 # Candidates compared in one block.  For the forest, larger bands are dealt to blocks anew in
 # each band, and every block holds the band's hub.  Later any two parts of a band share a block.
 BLOCK = 1_000
-# Candidates in other classes that each text is compared with after the forest; None is all of them.
-CLOSEST = (8, None)
+# Shingles whose weights are added up at once when a block is compared.
+PRODUCT_WIDTH = 4_096
 # Cells of the filter that spares most texts the shuffle to their pair; at most so many are broadcast.
 FILTER_CELLS = 1 << 20
 SLICE_BYTES = 500_000
@@ -214,33 +215,71 @@ def forest_pairs(signed: DataFrame, members: DataFrame) -> DataFrame:
     return dealt.groupBy("band", "block").applyInArrow(_forest, f"a {id_type}, b {id_type}").distinct()
 
 
-def _between(closest: int | None) -> Callable[[pa.Table], pa.Table]:
-    def pairs(block: pa.Table) -> pa.Table:
-        ids, classes, outside = (block[name].to_numpy() for name in ("doc_id", "class", "outside"))
-        samples = np.array([np.frombuffer(row, np.uint32) for row in block["samples"].to_pylist()])
-        others = np.flatnonzero(~outside)
-        columns = np.ascontiguousarray(samples[others].T)
-        a, b = [ids[:0]], [ids[:0]]
-        for at in np.flatnonzero(outside):
-            same = (columns == samples[at][:, None]).view(np.uint8).sum(axis=0, dtype=np.int64)
-            found = np.flatnonzero((same >= CANDIDATE * len(columns)) & (classes[others] != classes[at]))
-            near = ids[others[found[np.argsort(-same[found], kind="stable")[:closest]]]]
-            a.append(np.minimum(near, ids[at]))
-            b.append(np.maximum(near, ids[at]))
+def shared_weights(texts: list[str], first: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each text, and the weight that each of the texts ``first`` shares with every other one.
+
+    A shingle that occurs n times counts as n shingles of one occurrence.  Then the smaller
+    of two weights is a product, and all pairs are one product of matrices.
+    """
+    found = [shingle_sets(part) for part in _slices(texts)]
+    shingles, counts, sizes = (np.concatenate(parts) for parts in zip(*found))
+    rows = np.repeat(np.repeat(np.arange(len(texts)), sizes), counts)
+    weights = np.repeat(idf[_cells(shingles)], counts)
+    occurrence = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    keys = mixed(np.repeat(shingles, counts) + occurrence.astype(np.uint64) * np.uint64(BASE))
+    totals = np.bincount(rows, weights, len(texts))
+
+    order = np.argsort(keys, kind="stable")
+    keys, rows, weights = keys[order], rows[order], weights[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    repeats = np.diff(starts, append=len(keys))
+    shared = np.repeat(repeats > 1, repeats)
+    columns = np.repeat(np.cumsum(repeats > 1) - 1, repeats)[shared]
+    rows, weights = rows[shared], weights[shared]
+    place = np.full(len(texts), -1)
+    place[first], place[~first] = np.arange(first.sum()), np.arange((~first).sum())
+    out = np.zeros((first.sum(), (~first).sum()))
+    for at in range(0, int(columns[-1]) + 1 if len(columns) else 0, PRODUCT_WIDTH):
+        part = slice(*np.searchsorted(columns, [at, at + PRODUCT_WIDTH]))
+        left, right = np.zeros((out.shape[0], PRODUCT_WIDTH)), np.zeros((out.shape[1], PRODUCT_WIDTH))
+        own, row, column = first[rows[part]], place[rows[part]], columns[part] - at
+        left[row[own], column[own]] = weights[part][own]
+        right[row[~own], column[~own]] = 1
+        out += left @ right.T
+    return totals, out
+
+
+def _joined_classes(idf: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Links of a block that join its classes, one for each time that two of them become one."""
+
+    def links(block: pa.Table) -> pa.Table:
+        ids, outside = block["doc_id"].to_numpy(), block["outside"].to_numpy()
+        a, b = [], []
+        if outside.any() and not outside.all():
+            totals, shared = shared_weights(block["text"].to_pylist(), outside, idf)
+            alike = shared >= (SIMILARITY - 1e-9) * (totals[outside][:, None] + totals[~outside] - shared)
+            group = np.unique(block["class"].to_numpy(), return_inverse=True)[1]
+            own, others = np.flatnonzero(outside), np.flatnonzero(~outside)
+            for row, near in enumerate(alike):
+                near = others[near]
+                for at in near[np.unique(group[near], return_index=True)[1]]:
+                    if group[at] != group[own[row]]:
+                        group[group == group[at]] = group[own[row]]
+                        a.append(ids[own[row]])
+                        b.append(ids[at])
         kind = block.schema.field("doc_id").type
-        return pa.table({"a": pa.array(np.concatenate(a), kind), "b": pa.array(np.concatenate(b), kind)})
+        return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
 
-    return pairs
+    return links
 
 
-def pairs_between_classes(signed: DataFrame, members: DataFrame, roots: DataFrame, closest: int | None) -> DataFrame:
-    """Candidate pairs ``a, b`` of different classes: the ``closest`` of each text in a band, or all.
+def blocks_between_classes(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``doc_id, band, class, outside, row, column``: blocks in which all pairs of different classes of a band meet.
 
     Of two such texts at least one is outside the largest class of their band, so only
     those outside it look for others.  Both sides of a large band are dealt to parts, and
     every part of the one meets every part of the other.
     """
-    id_type = signed.schema["doc_id"].dataType.simpleString()
     placed = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", F.coalesce("root", "doc_id").alias("class"))
     parts = placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("set"))
     bands = (
@@ -256,9 +295,7 @@ def pairs_between_classes(signed: DataFrame, members: DataFrame, roots: DataFram
     own = F.pmod(F.xxhash64("doc_id", "band"), F.when(outside, F.col("rows")).otherwise(F.col("columns")))
     met = F.sequence(F.lit(0).cast("long"), F.when(outside, F.col("columns")).otherwise(F.col("rows")) - 1)
     dealt = dealt.select("doc_id", "band", "class", "outside", own.alias("own"), F.explode(met).alias("met"))
-    dealt = dealt.select("doc_id", "band", "class", "outside", F.when(outside, F.col("own")).otherwise(F.col("met")).alias("row"), F.when(outside, F.col("met")).otherwise(F.col("own")).alias("column"))
-    dealt = dealt.join(signed.select("doc_id", "samples"), "doc_id")
-    return dealt.groupBy("band", "row", "column").applyInArrow(_between(closest), f"a {id_type}, b {id_type}").distinct()
+    return dealt.select("doc_id", "band", "class", "outside", F.when(outside, F.col("own")).otherwise(F.col("met")).alias("row"), F.when(outside, F.col("met")).otherwise(F.col("own")).alias("column"))
 
 
 def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
@@ -308,26 +345,27 @@ def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
     alone = signed.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     members = tables.store(band_members(alone), "members")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    def texts_of(ids: DataFrame, name: str) -> DataFrame:
+        needed = ids.distinct()
         cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_CELLS))
         likely = texts.join(F.broadcast(needed.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
-        compared = tables.store(likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), name)
-        return (
-            pairs.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInPandas(compare, f"a {id_type}, b {id_type}")
-        )
-
-    done = tables.store(forest_pairs(alone, members), "pairs")
-    roots = connected_groups(links(done, "compared"), tables)
-    for step, closest in enumerate(CLOSEST):
-        pairs = pairs_between_classes(alone, members, roots, closest).join(done, ["a", "b"], "left_anti")
-        pairs = tables.store(pairs, f"pairs_{step}")
-        if not pairs.isEmpty():
-            found = links(pairs, f"compared_{step}").union(roots.select("node", "root"))
-            roots = connected_groups(found, tables, f"between_{step}")
-            done = done.union(pairs)
+        return tables.store(likely.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), name)
+
+    pairs = tables.store(forest_pairs(alone, members), "pairs")
+    compared = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "compared")
+    links = (
+        pairs.join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(compared.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .mapInPandas(compare, f"a {id_type}, b {id_type}")
+    )
+    roots = connected_groups(links, tables)
+    tables.drop("compared")
+    blocks = tables.store(blocks_between_classes(members, roots), "blocks")
+    if not blocks.isEmpty():
+        dealt = blocks.join(texts_of(blocks.select("doc_id"), "between"), "doc_id")
+        found = tables.store(dealt.groupBy("band", "row", "column").applyInArrow(_joined_classes(idf), f"a {id_type}, b {id_type}"), "found")
+        if not found.isEmpty():
+            roots = connected_groups(found.union(roots.select("node", "root")), tables, "joined")
     copies = signed.select("doc_id", "copy_key").distinct().join(firsts, "copy_key").join(roots, F.col("first_id") == F.col("node"), "left")
     classes = copies.select(F.col("doc_id").alias("id"), F.coalesce("root", "first_id").alias("class"))
     return docs.select("doc_id").join(classes, F.col("doc_id") == F.col("id"), "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from eventrank.llm import near_duplicates
 from eventrank.llm.components import connected_groups
 from eventrank.llm.decontamination import benchmark_hits, contamination
 from eventrank.llm.near_duplicates import (
-    band_members,
+    blocks_between_classes,
     first_of_each_class,
     near_duplicate_classes,
-    pairs_between_classes,
     random_numbers,
     sample_sets,
 )
@@ -84,7 +85,7 @@ def test_near_duplicates(spark):
     assert {r["doc_id"] for r in kept.collect()} == {3, 5, 1, 20, 21, 22, 23, None}
 
 
-def with_changes(text: list[str], places: range) -> list[str]:
+def with_changes(text: list[str], places: range | set[int]) -> list[str]:
     return [f"changed{i}" if i in places else w for i, w in enumerate(text)]
 
 
@@ -99,12 +100,62 @@ def test_near_duplicates_in_chains(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {doc_id: doc_id // 10 * 10 for doc_id, *_ in rows}
 
 
-def test_all_texts_of_a_large_band_meet(spark, monkeypatch):
-    monkeypatch.setattr("eventrank.llm.near_duplicates.BLOCK", 6)
-    signed = spark.createDataFrame([(i, [1], np.full(64, i // 2, np.uint32).tobytes()) for i in range(40)], "doc_id long, bands array<long>, samples binary")
-    roots = spark.createDataFrame([(2, 0), (3, 0)], "node long, root long")
-    found = pairs_between_classes(signed, band_members(signed), roots, None).collect()
-    assert sorted(map(tuple, found)) == [(i, i + 1) for i in range(0, 40, 2) if i != 2]
+def weighted_sets(texts: list[str], idf: np.ndarray) -> list[dict[int, float]]:
+    out = []
+    for text in texts:
+        shingles, counts, _ = near_duplicates.shingle_sets([text])
+        out.append(dict(zip(shingles.tolist(), counts * idf[near_duplicates._cells(shingles)])))
+    return out
+
+
+def test_shared_weights_match_pair_by_pair_sums(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PRODUCT_WIDTH", 7)
+    base = words(8, 60)
+    texts = [" ".join(with_changes(base, range(i, 60, 9 + i))) for i in range(12)] + ["a b " * 30, "a b " * 20, "alone"]
+    idf = np.random.default_rng(0).uniform(1, 9, 1 << near_duplicates.FREQUENCY_BITS)
+    first = np.arange(len(texts)) % 3 == 0
+    totals, shared = near_duplicates.shared_weights(texts, first, idf)
+    sets = weighted_sets(texts, idf)
+    assert totals == pytest.approx([sum(one.values()) for one in sets])
+    expected = [[sum(min(w, two[k]) for k, w in one.items() if k in two) for two, f in zip(sets, first) if not f] for one, f in zip(sets, first) if f]
+    assert shared == pytest.approx(np.array(expected))
+
+
+@pytest.mark.parametrize("block", [6, 1_000])
+def test_all_texts_of_a_large_band_meet(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    members = spark.createDataFrame([(i, 1, 40) for i in range(40)], "doc_id long, band long, n long")
+    roots = spark.createDataFrame([(node, 0) for node in range(1, 12)], "node long, root long")
+    met = set()
+    placed = defaultdict(lambda: ([], []))
+    for r in blocks_between_classes(members, roots).collect():
+        placed[r["row"], r["column"]][r["outside"]].append(r["doc_id"])
+    assert max(len(one) + len(other) for one, other in placed.values()) <= 40 * 2
+    for others, outside in placed.values():
+        met |= {(min(a, b), max(a, b)) for a in outside for b in others}
+    assert met >= {(a, b) for b in range(12, 40) for a in range(b)}
+
+
+def test_similar_texts_without_links_hide_no_link(spark):
+    """Hundreds of variants of one text, most of them too far apart, against all pairs."""
+    base = words(9, 600)
+    rng = random.Random(9)
+    texts = [" ".join(with_changes(base, set(rng.sample(range(600), rng.randint(1, 7))))) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs, StoredTables(spark, "test")).collect()}
+    idf = near_duplicates.rarity(docs)
+    linked = set()
+    for bit in range(9):  # any two numbers differ in a bit
+        first = np.arange(300) >> bit & 1 == 1
+        totals, shared = near_duplicates.shared_weights(texts, first, idf)
+        alike = shared >= (0.8 - 1e-9) * (totals[first][:, None] + totals[~first] - shared)
+        linked |= {tuple(sorted((np.flatnonzero(first)[i], np.flatnonzero(~first)[j]))) for i, j in zip(*np.nonzero(alike))}
+    group = list(range(300))
+    for i, j in linked:
+        low, high = sorted((group[i], group[j]))
+        group = [low if g == high else g for g in group]
+    assert 300 < len(linked) < 300 * 299 / 4 and len(set(group)) > 30
+    assert found == dict(enumerate(group))
 
 
 def test_samples_of_long_texts():
