@@ -372,9 +372,17 @@ def near_duplicate_classes(docs: DataFrame, tables: StoredTables) -> DataFrame:
 
 
 def first_of_each_class(docs: DataFrame, tables: StoredTables) -> DataFrame:
-    """The rows of ``docs`` that come first in their class, with all their columns."""
-    others = near_duplicate_classes(docs, tables).filter("class_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """One row of ``docs`` for each class, that of the smallest doc_id, with all its columns.
+
+    Of rows that repeat a doc_id one stays.  Rows without a doc_id all stay.
+    """
+    classes = tables.store(near_duplicate_classes(docs, tables), "classes")
+    others = classes.filter("class_id != doc_id").select("doc_id")
+    repeated = tables.store(classes.filter("class_id = doc_id").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs.join(others, "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(others.union(repeated), "doc_id", "left_anti").unionByName(once)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,8 +212,11 @@ def redacted(docs: DataFrame, tables: StoredTables) -> DataFrame:
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(part))).alias("parts"))
 
     text = F.aggregate(spans, start, cut, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.char_length("text"))))
-    found = with_personal_data(docs, tables)
-    return found.withColumn("text", F.when(F.size("pii_base") + F.size("pii_added") > 0, text).otherwise(F.col("text"))).drop("pii_base", "pii_added")
+    # The other columns travel in one of their own, so that none of their names can clash.
+    others = F.struct(F.lit(0).alias("none"), *[F.col(name) for name in docs.columns if name != "text"])
+    found = with_personal_data(docs.select("text", others.alias("others")), tables)
+    new = F.when(F.size("pii_base") + F.size("pii_added") > 0, text).otherwise(F.col("text"))
+    return found.select(*[(new if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns])
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ tasks.  All of it runs as DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,15 +62,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return ranked.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, tables: StoredTables) -> DataFrame:
-    """``doc_id, source, size, source_size, target, taken, finish`` for every row of ``docs``.
+def mix_sources(docs: DataFrame, tables: StoredTables, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken, finish`` for every row of ``docs``, and the columns ``carried``.
 
     ``taken`` is the number of words served, all passes together; ``finish`` the virtual
     time at which the first pass ends.  The rows are range-sorted by that time.
     Null texts and empty ones have no words and are never taken.  A null source is a
     source of its own, the last.  Repeated rows are served like any others.
     """
-    rows = tables.store(docs.select("doc_id", "source", n_words().alias("size")), "sizes")
+    rows = tables.store(docs.select("doc_id", "source", n_words().alias("size"), *carried), "sizes")
     n_buckets = max(1, rows.count() // BUCKET_ROWS)
     order = F.xxhash64("doc_id", F.lit(SEED))
     rows = rows.withColumn("order", order).withColumn("bucket", F.pmod(F.shiftright("order", 20), F.lit(n_buckets)))
@@ -93,12 +95,27 @@ def mix_sources(docs: DataFrame, tables: StoredTables) -> DataFrame:
         .join(buckets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
         .select(
             "doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"),
-            F.when(F.col("target") > 0, (served + F.col("size")) / F.col("target")).alias("finish"),
+            F.when(F.col("target") > 0, (served + F.col("size")) / F.col("target")).alias("finish"), *carried,
         )
         .orderBy("finish", "doc_id")
     )
 
 
+def mixed_rows(docs: DataFrame, tables: StoredTables) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, in its order, each once, with ``size``, ``taken`` and ``finish``.
+
+    These three replace columns of their names.  Rows are told apart by a number of their
+    own, so those that repeat a doc_id or have none are mixed like any others.
+    """
+    number = "row_number"
+    while number in docs.columns:
+        number += "_"
+    kept = [name for name in docs.columns if name not in ("size", "taken", "finish")]
+    numbered = tables.store(docs.select(*kept, F.monotonically_increasing_id().alias(number)), "numbered")
+    mixed = mix_sources(numbered, tables, [number]).filter("taken > 0").select(number, "size", "taken", "finish")
+    return numbered.join(mixed, number).orderBy("finish", "doc_id").drop(number)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the mix takes of every document of ``documents``."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"), StoredTables(spark, "source-mix"))
