@@ -38,7 +38,7 @@ PROPOSALS = {
     "address": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9.-]{2,255}", r"[\[(](?:at|AT)[\])]"),
 }
 CONTEXT = 24
-# Proposals that the trees learn from, at most, and the share of them kept for calibration.
+# Documents whose proposals the trees learn from, about so many, and the share of proposals kept for calibration.
 TRAINING_ROWS = 20_000
 HELD_OUT = 0.3
 # Of the held-out proposals that reach the score needed, at least this share is confirmed.
@@ -153,7 +153,7 @@ def train_selector(docs: DataFrame, tables: StoredTables):
     n_docs = docs.count()
     draw = F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = docs.select("text").filter(draw < TRAINING_ROWS / max(1, n_docs))
-    rows = sample.select(base_spans(F.col("text")).alias("base"), F.explode(proposed_spans(F.col("text"))).alias("s")).limit(TRAINING_ROWS)
+    rows = sample.select(base_spans(F.col("text")).alias("base"), F.explode(proposed_spans(F.col("text"))).alias("s"))
     s = F.col("s")
     named = s["before"].rlike("(token|key|secret|password|passwd|auth|bearer)[^a-z]*$") & s["found"].rlike("[0-9]")
     label = F.exists("base", lambda b: _overlaps(b, s)) | ((s["kind"] == "secret") & named) | (s["kind"] == "address")

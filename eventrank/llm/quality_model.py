@@ -29,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Documents whose posterior labels train the scorer, at most.
 TRAINING_ROWS = 20_000
+# Parts that the training texts are chosen from.
+TRAINING_PARTS = 4_096
 N_FEATURES = 1 << 14
 # A document is kept if it is at least this likely to be good: only probably bad ones go.
 LEAST_SCORE = 0.3
@@ -139,6 +141,22 @@ def fit_scorer(rows: list[tuple[list[int], list[float], float]], rounds: int = 3
     return weights
 
 
+def training_texts(docs: DataFrame) -> DataFrame:
+    """At most ``TRAINING_ROWS`` texts of ``docs``, the same in every run.
+
+    Texts are dealt to parts by a hash, and the first parts that fit are taken whole.  A part
+    with more copies of a text than there is room for is passed over.
+    """
+    part = F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(TRAINING_PARTS))
+    sizes = {row["part"]: row["count"] for row in docs.groupBy(part.alias("part")).count().collect()}
+    taken, left = [], TRAINING_ROWS
+    for number in sorted(sizes):
+        if sizes[number] <= left:
+            taken.append(number)
+            left -= sizes[number]
+    return docs.select("text").filter(part.isin(taken)) if len(taken) < len(sizes) else docs.select("text")
+
+
 def train_scorer(docs: DataFrame) -> Callable[[str], Column]:
     """Learn from the texts of ``docs``; returns a function from a text column to its score.
 
@@ -152,17 +170,14 @@ def train_scorer(docs: DataFrame) -> Callable[[str], Column]:
 
     def prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [(votes(t), *features(t)) for t in pdf["text"]]
+            rows = [(votes(t), *(np.array(part, float).tobytes() for part in features(t))) for t in pdf["text"]]
             yield pd.DataFrame(rows, columns=["votes", "columns", "values"])
 
     counted = docs.select(vote("text").alias("votes")).groupBy("votes").count()
     patterns = {row["votes"]: row["count"] for row in counted.collect()}  # at most 3 to the number of labellers
     truth = fit_label_model(patterns) if patterns else {}
-    draw = F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = TRAINING_ROWS / max(1, sum(patterns.values()))
-    sample = docs.select("text").filter(draw < share).limit(TRAINING_ROWS) if share < 1 else docs.select("text")
-    rows = sample.mapInPandas(prepare, "votes string, columns array<int>, values array<double>").collect()
-    weights = fit_scorer([(r["columns"], r["values"], truth.get(r["votes"], 0.5)) for r in rows])
+    rows = training_texts(docs).mapInPandas(prepare, "votes string, columns binary, values binary").collect()
+    weights = fit_scorer([(np.frombuffer(r["columns"]), np.frombuffer(r["values"]), truth.get(r["votes"], 0.5)) for r in rows])
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

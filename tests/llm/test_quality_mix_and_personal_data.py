@@ -109,3 +109,11 @@ def test_trees_add_secrets_and_redaction_covers_all_spans(spark, sf001):
     assert done.filter(F.size(base_spans(F.col("text"))) > 0).count() == 0
     odd = spark.createDataFrame([(None, None), (1, "")], "doc_id long, text string")
     assert sorted(redacted(odd, StoredTables(spark, "test")).collect(), key=str) == [(1, ""), (None, None)]
+
+
+def test_training_texts_are_bounded_and_the_same_in_every_run(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "TRAINING_ROWS", 100)
+    docs = spark.createDataFrame([(f"text {i}",) for i in range(2_000)] + [("copy",)] * 500 + [(None,)], "text string")
+    taken = sorted(r["text"] for r in quality_model.training_texts(docs).collect())
+    assert 90 < len(taken) <= 100 and "copy" not in taken
+    assert taken == sorted(r["text"] for r in quality_model.training_texts(docs.repartition(7)).collect())
