@@ -108,12 +108,20 @@ def mixed_rows(docs: DataFrame, tables: StoredTables) -> DataFrame:
     own, so those that repeat a doc_id or have none are mixed like any others.
     """
     number = "row_number"
-    while number in docs.columns:
+    while any(name.startswith(number) for name in docs.columns):
         number += "_"
-    kept = [name for name in docs.columns if name not in ("size", "taken", "finish")]
-    numbered = tables.store(docs.select(*kept, F.monotonically_increasing_id().alias(number)), "numbered")
-    mixed = mix_sources(numbered, tables, [number]).filter("taken > 0").select(number, "size", "taken", "finish")
-    return numbered.join(mixed, number).orderBy("finish", "doc_id").drop(number)
+    rows = docs.select(*[name for name in docs.columns if name not in ("size", "taken", "finish")])
+    # Only rows that their doc_id doesn't tell apart are written once more, with their numbers.
+    unclear = tables.store(rows.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").select("doc_id"), "unclear_ids")
+    numbered = rows.withColumn(number, F.lit(0).cast("long"))
+    if not unclear.isEmpty():
+        same = rows["doc_id"].eqNullSafe(unclear["doc_id"])
+        some = tables.store(rows.join(unclear, same, "left_semi").withColumn(number, F.monotonically_increasing_id()), "unclear_rows")
+        numbered = rows.join(unclear, same, "left_anti").withColumn(number, F.lit(0).cast("long")).union(some)
+    mixed = mix_sources(numbered, tables, [number]).filter("taken > 0")
+    mixed = mixed.select(F.col("doc_id").alias(f"{number}_id"), F.col(number).alias(f"{number}_at"), "size", "taken", "finish")
+    found = numbered.join(mixed, F.col("doc_id").eqNullSafe(F.col(f"{number}_id")) & (F.col(number) == F.col(f"{number}_at")))
+    return found.orderBy("finish", "doc_id").drop(number, f"{number}_id", f"{number}_at")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
