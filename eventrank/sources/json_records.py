@@ -1,9 +1,8 @@
 """Connector JSON event records decoded with Spark's variant type.
 
-``try_parse_json`` turns each payload into a variant (NULL when it is not
-valid JSON) and ``schema_of_variant`` tells numbers, strings and nulls apart,
-so the year can be read as text whatever its JSON form.  All of it runs in the
-JVM.
+Each key that is read becomes a variant, which tells numbers, strings and nulls apart, so
+the year can be read as text whatever its JSON form.  Of a repeated key the last value
+counts.  All of it runs in the JVM.
 """
 
 from __future__ import annotations
@@ -11,23 +10,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Stands after the payload in a list; only a payload that is one whole value leaves it second.
-_END = "end of record"
+KEYS = ["Year", "SQLDATE", "Actor1CountryCode", "Actor2CountryCode", "EventCode"]
 
 
-def _variant(payload: str) -> Column:
-    """The payload as a variant; NULL unless all of it is one JSON value."""
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f', "{_END}"]')))
-    whole = F.try_variant_get(listed, "$[1]", "string") == _END
-    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
+def _record(payload: str) -> Column:
+    """The variants of ``KEYS``; NULL unless the payload is one whole JSON object.
+
+    The payload is read as a value of an object in which its own checksum follows.  Only a
+    payload that is a single value leaves both as the two keys of that object.
+    """
+    end = F.md5(F.col(payload))
+    listed = F.concat(F.lit('{"record":'), F.col(payload), F.lit(',"end":"'), end, F.lit('"}'))
+    found = F.from_json(listed, f"record struct<{', '.join(f'{key}: variant' for key in KEYS)}>, end string")
+    return F.when((F.size(F.json_object_keys(listed)) == 2) & (found["end"] == end), found["record"])
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _is_number(v: Column) -> Column:
+    kind = F.schema_of_variant(v)
+    return kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
 
 
-def _text(v: Column, key: str) -> Column:
-    return F.try_variant_get(v, f"$.{key}", "string")
+def _text(v: Column) -> Column:
+    """A string as it is, and a number in plain decimal without trailing zeros."""
+    text = F.try_variant_get(v, "$", "string")
+    plain = F.regexp_replace(F.try_variant_get(v, "$", "decimal(38,9)").cast("string"), r"\.?0+$", "")
+    # Nine decimals follow the point, so zeros at the end are never those of a whole number.
+    return F.when(_is_number(v), F.coalesce(plain, text)).otherwise(text)
 
 
 def decode_json_events(records: DataFrame, payload: str = "payload") -> DataFrame:
@@ -39,17 +47,17 @@ def decode_json_events(records: DataFrame, payload: str = "payload") -> DataFram
     SQLDATE as an integer; countries and the event code are text.  A missing key
     or a JSON null gives NULL, an empty string stays empty.
     """
-    v = _variant(payload)
-    ok = _is_object(v)
-    year_text = _text(v, "Year")
+    record = _record(payload)
+    ok = record.isNotNull()
+    year_text = _text(record["Year"])
     cols = {
         "valid": ok,
         "year_text": year_text,
         "year": F.trim(year_text).try_cast("int"),
-        "sqldate": _text(v, "SQLDATE").try_cast("int"),
-        "actor1_country": _text(v, "Actor1CountryCode"),
-        "actor2_country": _text(v, "Actor2CountryCode"),
-        "event_code": _text(v, "EventCode"),
+        "sqldate": _text(record["SQLDATE"]).try_cast("int"),
+        "actor1_country": _text(record["Actor1CountryCode"]),
+        "actor2_country": _text(record["Actor2CountryCode"]),
+        "event_code": _text(record["EventCode"]),
     }
     out = [F.col(c) for c in records.columns]
     for name, expr in cols.items():
@@ -59,16 +67,15 @@ def decode_json_events(records: DataFrame, payload: str = "payload") -> DataFram
 
 def year_form(payload: str = "payload") -> Column:
     """How a record carries its year: invalid, missing, null, number, digits, other_string or other."""
-    v = _variant(payload)
-    year = F.try_variant_get(v, "$.Year", "variant")
+    record = _record(payload)
+    year = record["Year"]
     kind = F.schema_of_variant(year)
-    text = F.try_variant_get(v, "$.Year", "string")
-    number = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
+    text = F.try_variant_get(year, "$", "string")
     return (
-        F.when(~_is_object(v), "invalid")
+        F.when(record.isNull(), "invalid")
         .when(year.isNull(), "missing")
         .when(F.is_variant_null(year), "null")
-        .when(number, "number")
+        .when(_is_number(year), "number")
         .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), "digits")
         .when(kind == "STRING", "other_string")
         .otherwise("other")

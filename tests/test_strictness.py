@@ -85,3 +85,24 @@ def test_archives_load_again_after_more_arrive(spark, scratch):
         bad_archives, bad_lines = archive_feed.archive_quarantine(spark, f"{scratch}/out")
         assert [r["file_id"] for r in bad_archives.collect()] == [2]
         assert bad_lines.count() == len(first) - 1
+
+
+def test_number_forms_repeated_keys_and_payloads_of_several_values(spark):
+    payloads = {
+        '{"Year": 2.016e3, "SQLDATE": 2.0160101e7}': (True, "2016", 2016, 20160101, "number"),
+        '{"Year": 1e20}': (True, "100000000000000000000", None, None, "number"),
+        '{"Year": 2016.50}': (True, "2016.5", None, None, "number"),
+        '{"Year": 0}': (True, "0", 0, None, "number"),
+        '{"Year": 2010, "SQLDATE": 20101010}': (True, "2010", 2010, 20101010, "number"),
+        '{"Year": "2.016e3"}': (True, "2.016e3", None, None, "other_string"),
+        '{"Year": 2015, "Year": " 2016"}': (True, " 2016", 2016, None, "other_string"),
+        '{"a": 1, "a": {"b": 1, "b": 2}}': (True, None, None, None, "missing"),
+        '{}, "end of record"': (False, None, None, None, "invalid"),
+        '{}, "record": {"Year": 1}': (False, None, None, None, "invalid"),
+        '{"Year": 1} {"Year": 2}': (False, None, None, None, "invalid"),
+        '{"Year": 1}}': (False, None, None, None, "invalid"),
+        "null": (False, None, None, None, "invalid"),
+    }
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    found = decode_json_events(rows).withColumn("form", year_form()).collect()
+    assert {r["payload"]: (r["valid"], r["year_text"], r["year"], r["sqldate"], r["form"]) for r in found} == payloads
