@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 DAILY_ARCHIVE_PATTERN = r"^([0-9]{8})\.export\.CSV\.zip\z"
 # Row bound under which a list of chosen archive ids is broadcast to the join.
 BROADCAST_ID_ROWS = 1_000_000
+# Ids that a filter lists one by one.
+LITERAL_IDS = 1_000
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,14 @@ def daily_archive_day(name_col) -> F.Column:
 
 
 def _keep_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is in ``ids``; the id list is broadcast when its count is small."""
+    """Rows of ``df`` whose ``key`` is in ``ids``.
+
+    A short list becomes a filter that reaches the scan, so the contents of other archives
+    needn't be read.  A longer one is joined, and broadcast up to a checked count.
+    """
+    few = [row[0] for row in ids.limit(LITERAL_IDS + 1).collect()]
+    if len(few) <= LITERAL_IDS:
+        return df.where(F.col(key).isin(few))
     n = ids.count()
     side = F.broadcast(ids) if n <= BROADCAST_ID_ROWS else ids
     return df.join(side, key, "left_semi")

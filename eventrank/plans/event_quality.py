@@ -13,7 +13,7 @@ from eventrank.operators.topn import newest_rows
 from eventrank.plans.rankings import TWO_YEAR_CAP, store_capped_extract, two_year_candidates
 from eventrank.plans.sql_parts import CLEAN_EVENTS, LATEST_EVENTS
 from eventrank.schema import WORLD_EVENT_COLUMNS
-from eventrank.session import output_path
+from eventrank.session import cut_lineage, output_path
 from eventrank.sinks.files import export_csv, read_csv
 from eventrank.sinks.versions import merge_into
 from eventrank.sources.tables import read_table
@@ -162,7 +162,8 @@ def newest_events_cap(spark: SparkSession, data_dir: str, years: Sequence[int] =
     """The ``n`` newest events of the years together, by day then larger event id."""
     cols = ["sqldate", "year"]
     events = latest_versions(_world(spark, data_dir).select("event_id", "date_added", *cols), cols)
-    return newest_rows(events.where(F.col("year").isin(list(years))).select("event_id", "sqldate", "year"), n)
+    # The cap reads the events several times, so their versions are reduced once before.
+    return newest_rows(cut_lineage(events.where(F.col("year").isin(list(years))).select("event_id", "sqldate", "year")), n)
 
 
 NEWEST_EVENTS_CAP_SQL = (

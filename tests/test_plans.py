@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventrank.operators.events import filter_actors_nonempty
-from eventrank.plans import event_quality, graph_profiles, text_feed
+from eventrank.plans import archive_feed, event_quality, graph_profiles, text_feed
 from eventrank.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -38,3 +38,11 @@ def test_table_jobs_stay_in_the_jvm(spark, sf001, job):
 def test_graph_reads_only_needed_columns(spark, sf001):
     plan = plan_text(graph_profiles.weighted_country_edges(spark, sf001))
     assert "ReadSchema: struct<event_id:bigint,year:int,actor1_country:string,actor2_country:string,date_added:timestamp>" in plan
+
+
+def test_only_chosen_archives_are_read(spark, sf001):
+    archives = read_table(spark, sf001, "archive_files")
+    newest = archives.orderBy(F.desc("file_id")).limit(2)
+    plan = plan_text(archive_feed._keep_ids(archives, newest.select("file_id"), "file_id"))
+    assert "PushedFilters: [In(file_id" in plan or "PushedFilters: [Or(EqualTo(file_id" in plan
+    assert "Join" not in plan
