@@ -35,7 +35,7 @@ SURGE_SHARE = 0.2
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never part of an article.
 DROPPED = frozenset(
-    "head script style noscript template nav header footer aside form button select textarea iframe object svg dialog menu".split()
+    "head title script style noscript template nav header footer aside form button select textarea iframe object svg dialog menu".split()
 )
 BLOCKS = frozenset(
     "address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr html "
@@ -102,7 +102,8 @@ class _Lines(HTMLParser):
             self._end(*IMPLIED_END[tag])
         dropped, marked = self.open[-1][1:] if self.open else (False, False)
         content = tag in ("article", "main")
-        dropped = dropped or tag in DROPPED or (tag not in ("html", "body") and not content and _names_part(attrs))
+        heading = tag == "header" and marked  # that of the article, not of the page
+        dropped = dropped or (not heading and (tag in DROPPED or (tag not in ("html", "body") and not content and _names_part(attrs))))
         self.open.append((tag, dropped, marked or content))
         self.links += tag == "a"
 

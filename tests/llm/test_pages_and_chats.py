@@ -20,6 +20,12 @@ def test_marked_article_is_kept_whole():
     assert main_text(html) == "Big & small\n\nOne two three\n\nx"
 
 
+def test_heading_of_an_article_is_kept_and_that_of_the_page_is_not():
+    html = "<title>T</title><header><h1>The Daily</h1></header><article><header class='article-header'><h1>Headline</h1></header><p>Text.</p></article>"
+    assert main_text(html) == "Headline\n\nText."
+    assert main_text(f"<title>Only a title, with quite some words in it</title><p>{LONG}</p>") == LONG.strip()
+
+
 def test_unmarked_page_keeps_text_between_surge_and_dive():
     html = f"<div><a href=a>Home</a></div><div class=cookie-notice>Accept</div><div><h2>Title</h2><p>{LONG}</p><p>End.</p></div><ul><li><a>x</a><li><a>y</a><li><a>z</a></ul><p>ok</p>"
     assert main_text(html) == f"Title\n\n{LONG.strip()}\n\nEnd."
