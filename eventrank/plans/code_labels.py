@@ -47,7 +47,7 @@ def unknown_event_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_code.join(_small(code_lookup_load(spark, data_dir)), "event_code", "left_anti")
 
 
-_LOOKUP_SQL = """
+LOOKUP_SQL = """
 lines AS (
   SELECT line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS text
   FROM code_file WHERE line_no > (SELECT min(line_no) FROM code_file)
@@ -60,11 +60,11 @@ lookup AS (
   SELECT event_code, arg_max(description, line_no) AS description FROM split WHERE event_code <> '' GROUP BY event_code
 )"""
 
-CODE_LOOKUP_LOAD_SQL = "WITH" + _LOOKUP_SQL + "\nSELECT event_code, description FROM lookup"
+CODE_LOOKUP_LOAD_SQL = "WITH" + LOOKUP_SQL + "\nSELECT event_code, description FROM lookup"
 
 UNKNOWN_EVENT_CODES_SQL = (
     "WITH"
-    + _LOOKUP_SQL
+    + LOOKUP_SQL
     + """
 SELECT event_code, count(*) AS n_rows, min(sqldate) AS first_sqldate, max(sqldate) AS last_sqldate
 FROM world_events WHERE event_code NOT IN (SELECT event_code FROM lookup)
@@ -73,7 +73,7 @@ GROUP BY event_code"""
 
 EVENT_CODE_LABELS_SQL = (
     "WITH"
-    + _LOOKUP_SQL
+    + LOOKUP_SQL
     + """,
 latest AS (
   SELECT * FROM (
