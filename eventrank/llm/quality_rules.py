@@ -6,10 +6,16 @@ determinant estimate finds the centre and spread of the most concentrated part
 of the vectors, so that bad texts do not shift it.  A document is rejected if its
 Mahalanobis distance from that centre is beyond what a clean text reaches.
 
-The estimate is found by concentration steps over all documents: start from
-medians, keep the nearest share of each group, take its mean and covariance,
-measure distances anew, and repeat.  Each step is two aggregations with partial
-sums, so a group of any size is spread over all tasks.
+The estimate is found by concentration steps over all documents: keep the nearest
+share of each group, take its mean and covariance, measure distances anew, and repeat.
+It is made for the corpus, then for each language, then for each language and source.
+Each leans on the one above it as if that were a fixed number of documents more, so a
+small source is judged mostly by its language and a large one by itself, without a
+size at which the rule changes.
+
+Each step is two aggregations with partial sums, so a group of any size is spread over
+all tasks.  Statistics are whole numbers of small units, so sums are exact and every run
+gives the same verdicts.
 """
 
 from __future__ import annotations
@@ -17,35 +23,41 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from operator import eq
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from eventrank.llm.tables import StoredTables
 from eventrank.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals", "n_echoes"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_points", "n_capitals", "n_distinct", "n_echoes"]
+PUNCTUATION = punctuation.encode()
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 # Share of a group that the estimate rests on; the rest may be anything.
-CORE_SHARE = 0.7
-STEPS = 4
-# Groups below this size are pooled by language, and then altogether.
-MIN_GROUP = 200
-# Least spread of each statistic: differences below it say nothing about quality.
-LEAST_SPREAD = [0.15, 0.08, 0.12, 0.1, 0.12, 0.15, 0.06]
-# Squared distance that a document may reach: about 6.5 spreads.
-MAX_DISTANCE = 42.0
-
-STATS = ["word_length", "symbols", "marks", "capitals", "repeats", "dup_lines", "echoes"]
+CORE_SHARE = 0.75
+# Covariance of normal data in five dimensions over that of its nearest 75%.
+CORE_FACTOR = 1.41
+STEPS = 3
+# Documents that the estimate above a group counts for.
+PRIOR_DOCUMENTS = 50
+# Squared distance that one normal document in a million exceeds (chi-squared, five degrees of freedom).
+MAX_DISTANCE = 35.9
+
+STATS = ["word_length", "points", "capitals", "distinct", "echoes"]
+# Units in which statistics are rounded to whole numbers.
+UNITS = 4096
+# Spreads assumed above the corpus; they matter in very small corpora only.
+ASSUMED_SPREAD = [0.05, 0.02, 0.015, 0.015, 0.045]
+LEVELS = [["corpus"], ["corpus", "l"], ["corpus", "l", "s"]]
 
 
 def text_counts(text: str | None) -> tuple[int, ...]:
@@ -70,10 +82,10 @@ def text_counts(text: str | None) -> tuple[int, ...]:
                     repeated += at + REPEAT_WINDOW - max(at, covered)
                     covered = at + REPEAT_WINDOW
     symbols = len(raw) - len(raw.translate(None, b"#*$%&|<>"))
-    marks = len(raw) - len(raw.translate(None, b"!?\"'()+/:;=@[\\]^_`{}~"))
+    points = len(raw) - len(raw.translate(None, PUNCTUATION))
     capitals = len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     echoes = sum(map(eq, words, words[1:]))
-    return n, chars, symbols, len(lines) - len(set(lines)), repeated, len(lines), marks, capitals, echoes
+    return n, chars, symbols, len(lines) - len(set(lines)), repeated, points, capitals, len(set(words)), echoes
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,31 +95,33 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _statistics() -> list[Column]:
-    """Shares with a few pseudo-counts, so that short texts lie near the middle."""
-    words = F.col("n_words") + 20
-    return [
-        F.log((F.col("word_chars") + 100) / words).alias("word_length"),
-        F.sqrt(F.col("n_symbols") / words).alias("symbols"),
-        F.sqrt(F.col("n_marks") / words).alias("marks"),
-        F.sqrt(F.col("n_capitals") / (F.col("word_chars") + 100)).alias("capitals"),
-        F.sqrt(F.col("n_repeat_words") / words).alias("repeats"),
-        F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 5)).alias("dup_lines"),
-        F.sqrt(F.col("n_echoes") / words).alias("echoes"),
+    """Transformed shares with a few pseudo-counts, so that short texts lie near the middle."""
+    words, chars = F.col("n_words") + 20, F.col("word_chars") + 100
+    found = [
+        F.log(chars / words),
+        F.sqrt((F.col("n_points") + 3) / chars),
+        F.sqrt((F.col("n_capitals") + 1.5) / chars),
+        F.log(F.col("n_distinct") + 20) / F.log(words),
+        F.sqrt(F.col("n_echoes") / words),
     ]
+    return [F.round(value * UNITS).cast("long").alias(name) for name, value in zip(STATS, found)]
 
 
 PAIRS = [(i, j) for i in range(len(STATS)) for j in range(i, len(STATS))]
+ESTIMATE = "centre array<double>, covariance array<double>, precision array<double>"
 
 
-@F.udf(ArrayType(DoubleType()))
-def _precision(means, products):
-    """Upper half of the inverse covariance, from means and mean products."""
-    size = len(LEAST_SPREAD)
-    cov = np.zeros((size, size))
-    for (i, j), product in zip([(i, j) for i in range(size) for j in range(i, size)], products):
-        cov[i, j] = cov[j, i] = product - means[i] * means[j]
-    inverse = np.linalg.inv(cov + np.diag(np.square(LEAST_SPREAD)))
-    return [float(inverse[i, j]) for i in range(size) for j in range(i, size)]
+@F.udf(f"struct<{ESTIMATE.replace(' array', ':array')}>")
+def _estimate(n, sums, products, above, covariance):
+    """Centre, covariance and its inverse (upper halves) of a core with these sums, leaning on the estimate above."""
+    own = n / (n + PRIOR_DOCUMENTS)
+    centre = [own * total / n + (1 - own) * c for total, c in zip(sums, above)]
+    spread = np.zeros((len(sums), len(sums)))
+    for k, ((i, j), product) in enumerate(zip(PAIRS, products)):
+        exact = (n * product - sums[i] * sums[j]) / n**2  # of whole numbers, which do not round
+        spread[i, j] = spread[j, i] = own * CORE_FACTOR * exact + (1 - own) * covariance[k]
+    inverse = np.linalg.inv(spread + np.eye(len(sums)))  # one unit of rounding
+    return centre, [float(spread[i, j]) for i, j in PAIRS], [float(inverse[i, j]) for i, j in PAIRS]
 
 
 def _distance() -> Column:
@@ -116,12 +130,28 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group of ``rows``."""
-    means = F.array(*[F.avg(s) for s in STATS])
-    products = F.array(*[F.avg(F.col(STATS[i]) * F.col(STATS[j])) for i, j in PAIRS])
-    found = rows.groupBy("cell").agg(means.alias("centre"), products.alias("products"))
-    return found.select("cell", "centre", _precision("centre", "products").alias("precision"))
+def _fit(rows: DataFrame, keys: list[str], above: DataFrame, tables: StoredTables) -> DataFrame:
+    """The estimate of each group by ``keys``, leaning on those of ``above``, which has all keys but the last."""
+    name = f"estimates_{len(keys)}"
+    medians = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.array(*[F.percentile(s, F.lit(0.5)) for s in STATS]).alias("median"))
+    above = above.withColumnsRenamed({"centre": "above", "covariance": "covariance_above"})
+    own = F.col("n") / (F.col("n") + PRIOR_DOCUMENTS)
+    start = F.zip_with("median", F.coalesce("above", "median"), lambda m, a: own * m + (1 - own) * a)
+    found = medians.join(above, keys[:-1] or keys).select(
+        *keys, F.coalesce("above", "median").alias("above"), "covariance_above", start.alias("centre"), "precision"
+    )
+    for step in range(STEPS):
+        found = tables.store(found, f"{name}_{step}")
+        # Distances in bins of 2%, of which there are few, so their percentile is exact.
+        near = rows.join(found, keys).withColumn("bin", F.floor(50 * F.log(_distance() + 0.01)))
+        cut = tables.store(near.groupBy(*keys).agg(F.percentile("bin", F.lit(CORE_SHARE)).alias("cut")), f"{name}_{step}_cut")
+        sums = near.join(cut, keys).where("bin <= cut").groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.array(*[F.sum(s) for s in STATS]).alias("sums"),
+            F.array(*[F.sum(F.col(STATS[i]) * F.col(STATS[j])) for i, j in PAIRS]).alias("products"),
+        )
+        made = sums.join(found.select(*keys, "above", "covariance_above"), keys).withColumn("e", _estimate("n", "sums", "products", "above", "covariance_above"))
+        found = made.select(*keys, "above", "covariance_above", "e.*")
+    return tables.store(found.drop("above", "covariance_above"), name)
 
 
 def score_documents(docs: DataFrame, tables: StoredTables) -> DataFrame:
@@ -130,31 +160,21 @@ def score_documents(docs: DataFrame, tables: StoredTables) -> DataFrame:
     Null languages and sources count as empty ones.  A null text has no words.
     Repeated rows are scored alike and each counts in the estimates.
     """
-    rows = docs.select("doc_id", "text", "lang", "source")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS)
-    rows = tables.store(rows.mapInPandas(_count, schema).select("*", *_statistics()), "statistics")
-
-    lang, source = F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit(""))
-    sizes = rows.groupBy(lang.alias("l"), source.alias("s")).count()
-    small = F.col("count") < MIN_GROUP
-    rest = sizes.filter(small).groupBy("l").agg(F.sum("count").alias("n_rest"))
-    cells = sizes.join(rest, "l", "left").select(
-        "l", "s",
-        F.when(~small, F.concat_ws("\t", "l", "s")).when(F.col("n_rest") >= MIN_GROUP, F.col("l")).otherwise("").alias("cell"),
+    rows = docs.select("doc_id", "text", "lang", "source").mapInPandas(_count, schema)
+    groups = [F.lit(0).alias("corpus"), F.coalesce("lang", F.lit("")).alias("l"), F.coalesce("source", F.lit("")).alias("s")]
+    rows = tables.store(rows.select("*", *groups, *_statistics()), "statistics")
+
+    spreads = [(spread * UNITS) ** 2 for spread in ASSUMED_SPREAD]
+    found = docs.sparkSession.range(1).select(
+        F.lit(0).alias("corpus"), F.lit(None).cast("array<double>").alias("centre"),
+        F.array(*[F.lit(spreads[i] if i == j else 0.0) for i, j in PAIRS]).alias("covariance"),
+        F.array(*[F.lit(1 / spreads[i] if i == j else 0.0) for i, j in PAIRS]).alias("precision"),
     )
-    rows = tables.store(rows.join(cells, (lang == F.col("l")) & (source == F.col("s"))).drop("l", "s"), "grouped")
-
-    # Start: medians, with all statistics equally wide and unrelated.
-    flat = [1.0 / LEAST_SPREAD[i] ** 2 if i == j else 0.0 for i, j in PAIRS]
-    found = rows.groupBy("cell").agg(F.array(*[F.percentile_approx(s, 0.5, 1000) for s in STATS]).alias("centre"))
-    found = found.withColumn("precision", F.array(*[F.lit(x) for x in flat]))
-    for step in range(STEPS):
-        found = tables.store(found, f"estimate_{step}")
-        near = rows.join(found, "cell").withColumn("distance", _distance())
-        cut = near.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut"))
-        found = _estimates(near.join(cut, "cell").filter("distance <= cut"))
-    return rows.join(tables.store(found, "estimate"), "cell").withColumn("distance", _distance())
+    for keys in LEVELS:
+        found = _fit(rows, keys, found, tables)
+    return rows.join(found, LEVELS[-1]).withColumn("distance", _distance()).drop(*LEVELS[-1], "centre", "covariance", "precision")
 
 
 def documents_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
