@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from eventrank.llm.tables import StoredTables
 from eventrank.sources.tables import read_table
@@ -108,10 +109,10 @@ def _statistics() -> list[Column]:
 
 
 PAIRS = [(i, j) for i in range(len(STATS)) for j in range(i, len(STATS))]
-ESTIMATE = "centre array<double>, covariance array<double>, precision array<double>"
+ESTIMATE = StructType([StructField(name, ArrayType(DoubleType())) for name in ("centre", "covariance", "precision")])
 
 
-@F.udf(f"struct<{ESTIMATE.replace(' array', ':array')}>")
+@F.udf(ESTIMATE)
 def _estimate(n, sums, products, above, covariance):
     """Centre, covariance and its inverse (upper halves) of a core with these sums, leaning on the estimate above."""
     own = n / (n + PRIOR_DOCUMENTS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -22,6 +22,40 @@ def test_text_counts():
     assert set(quality_rules.text_counts(None)) == set(quality_rules.text_counts("")) == {0}
 
 
+def plain_counts(text: str) -> tuple[int, ...]:
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    covered = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+    lines = text.split("\n")
+    repeated = sum(bool(line.strip(" \t\v\f\r")) and line in lines[:i] for i, line in enumerate(lines))
+    return len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), repeated, len(covered)
+
+
+def test_text_counts_match_a_plain_version():
+    draw = random.Random(7)
+    for _ in range(300):
+        text = "".join(draw.choice(["a", "a ", "b ", "\n", "é", "\u00a0", "\x1c", "<#", "\t", "a b a b "]) for _ in range(draw.randrange(60)))
+        assert quality_rules.text_counts(text)[:5] == plain_counts(text)
+    assert quality_rules.text_counts("word " * 300_000)[:5] == (300_000, 1_200_000, 0, 0, 300_000)
+
+
+def test_a_text_is_judged_by_the_spread_of_its_own_language_and_source(spark):
+    draw = random.Random(3)
+
+    def text(size: float) -> str:
+        """Made up: 200 different words of about this length."""
+        return " ".join(f"{draw.randrange(16**12):012x}"[: max(3, round(draw.gauss(size, 1)))] for _ in range(200))
+
+    rows = [(i, text(draw.uniform(4, 10)), "en", "wide") for i in range(300)] + [(i, text(7), "en", "narrow") for i in range(300, 600)]
+    probe = text(9.5)
+    rows += [(1000, probe, "en", "wide"), (1001, probe, "en", "narrow")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = {r["doc_id"]: r["distance"] for r in quality_rules.score_documents(docs, StoredTables(spark, "test")).collect()}
+    assert found[1000] < quality_rules.MAX_DISTANCE < found[1001]
+    again = quality_rules.score_documents(docs.repartition(5), StoredTables(spark, "test")).collect()
+    assert found == {r["doc_id"]: r["distance"] for r in again}
+
+
 def verdicts(spark, sf001, query):
     labels = read_table(spark, sf001, "labels").filter("quality is not null")
     kept = query(spark, sf001).join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect()
