@@ -1,18 +1,20 @@
 """Conversations as training samples: budgeted windows of whole turns.
 
-Each turn is written in a template and its tokens are counted.  Prefix sums of
-the tokens then choose the windows: a turn belongs to the window in which its
-first token falls, so every turn is placed from its own prefix sum alone, without
-walking through the conversation.  A window repeats the opening system turn and
-as much of the turns before it as the history budget allows.  The loss covers
-the texts of the assistant turns that are new in the window; repeated turns are
-masked, so each assistant text is learnt once.
+Each turn is written in a template and its tokens are counted once.  Prefix sums
+of the tokens then choose the windows, so every turn is placed from its own sum alone,
+without walking through the conversation.  The sums are cut into steps shorter than
+the budget.  A window takes the turns that start in a step and end within the budget
+from the step's start.  The last turn may end beyond that; it then has a window of
+its own.  A window repeats the opening system turn and as many whole turns before it as
+the history budget allows.  The loss covers the texts of the assistant turns that are
+new in the window; repeated turns are masked, so each assistant text is learnt once.
 
 Template: ``<turn>ROLE`` newline ``TEXT</turn>`` newline.  Inside roles and texts
 a backslash is written ``\\\\``, ``<`` is written ``\\l`` and a role's line break ``\\n``, so
 no text can hold a mark and each reads back as it was.
 
-Turns are never cut.  A turn longer than the budget makes a longer window.
+Turns are never cut.  Only a single turn longer than the budget makes a longer window.
+The repeated system turn comes on top of both budgets.
 """
 
 from __future__ import annotations
@@ -25,14 +27,19 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventrank.llm.tables import StoredTables
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Tokens of new turns in a window, and of repeated turns before them.
 BUDGET = 1536
 HISTORY = 512
+# Tokens from the start of one window's step to that of the next.  What is left of the
+# budget takes in the turn that crosses the end of the step.
+STEP = BUDGET - HISTORY
 # Turns of a conversation that are summed as one block before prefix sums are
 # formed, so that a very long conversation is spread over many tasks.
 BLOCK_TURNS = 512
@@ -108,6 +115,7 @@ def chat_windows(turns: DataFrame, count_tokens: Callable[[list[str]], list[int]
     turns = turns.withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK_TURNS)).mapInPandas(
         measure, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, role string, block long, body string, starts int, ends int, tokens long"
     )
+    turns = StoredTables(turns.sparkSession, "chat-windows").store(turns, "turns")
 
     # Tokens before each turn: those of earlier blocks, and of earlier turns in its block.
     order = [F.col("turn").asc_nulls_first(), "role", "body"]
@@ -123,15 +131,26 @@ def chat_windows(turns: DataFrame, count_tokens: Callable[[list[str]], list[int]
         .withColumn("before", F.col("before") + F.col("inside"))
         .withColumn("place", place)
     )
-    window = F.floor(F.col("before") / BUDGET)
-    # A turn is repeated in the next window if it starts within the history before that window.
-    repeats = F.col("before") >= (window + 1) * BUDGET - HISTORY
-    turn = F.struct("place", "role", "body", "starts", "ends", "tokens")
-    own = turns.select("conv_id", window.alias("window"), F.lit(False).alias("repeated"), turn.alias("t"))
-    history = turns.filter(repeats).select("conv_id", (window + 1).alias("window"), F.lit(True).alias("repeated"), turn.alias("t"))
-    samples = own.union(history).groupBy("conv_id", "window").agg(
-        F.sort_array(F.collect_list(F.struct("t.place", "repeated", "t"))).alias("turns")
-    ).filter(F.exists("turns", lambda t: ~t["repeated"]))
+    step = F.floor(F.col("before") / STEP)
+    alone = F.col("before") + F.col("tokens") > step * STEP + BUDGET
+    turn = F.struct("place", "role", "body", "starts", "ends", "tokens", "before", step.alias("step"), alone.alias("alone"))
+    # A step also gets the last turns of the one before it, which its windows may repeat.
+    late = turns.filter(F.col("before") >= (step + 1) * STEP - HISTORY)
+    steps = turns.select("conv_id", step.alias("step"), turn.alias("t")).union(late.select("conv_id", step + 1, turn.alias("t")))
+    steps = steps.groupBy("conv_id", "step").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+
+    def window(alone: bool) -> Column:
+        new = F.filter("turns", lambda t: (t["step"] == F.col("step")) & (t["alone"] == F.lit(alone)))
+        start = F.try_element_at(new, F.lit(1))
+        history = F.filter("turns", lambda t: (t["place"] < start["place"]) & (t["before"] >= start["before"] - HISTORY))
+
+        def marked(turns: Column, repeated: bool) -> Column:
+            return F.transform(turns, lambda t: F.struct(t["place"].alias("place"), F.lit(repeated).alias("repeated"), t.alias("t")))
+
+        turns = F.when(F.size(new) > 0, F.concat(marked(history, True), marked(new, False)))
+        return F.struct((2 * F.col("step") + int(alone)).alias("window"), turns.alias("turns"))
+
+    samples = steps.select("conv_id", F.explode(F.array(window(False), window(True))).alias("w")).select("conv_id", "w.*").filter("turns is not null")
 
     # The opening turn, if it is the system's, leads every window that does not hold it already.
     opening = turns.groupBy("conv_id").agg(F.min_by(turn, "place").alias("opening"))

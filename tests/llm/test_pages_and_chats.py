@@ -54,17 +54,40 @@ def test_template_reads_back():
 
 def test_windows_hold_every_turn_once_and_respect_the_budget(spark):
     rows = [(1, 0, "system", "Be kind.")]
-    rows += [(1, i, "assistant" if i % 2 == 0 else "user", f"{HOSTILE[i % 5]} " + "word " * (i * 37 % 400)) for i in range(1, 1300)]
+    rows += [(1, i, "assistant" if i % 2 == 0 else "user", f"{HOSTILE[i % 5]} {i} " + "word " * (i * 37 % 400 if i % 10 else i * 7 % 1900)) for i in range(1, 1300)]
     rows += [(2, None, None, None), (2, 0, "user", "hi"), (2, 0, "user", "hi"), (None, 1, "assistant", "lonely")]
+    rows += [(3, i, "user", "word " * 900) for i in range(3)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    samples = chat_windows(turns, lambda texts: [len(t.split()) for t in texts]).cache()
-    long = [r for r in samples.collect() if r["conv_id"] == 1]
-    assert len(long) > 50 and max(r["n_tokens"] for r in long) <= 1536 + 512 + 2 * 410
-    assert all(parse_turns(r["text"])[0] == ("system", "Be kind.") for r in long)
+    counted = spark.sparkContext.accumulator(0)
+
+    def count_tokens(texts):
+        counted.add(len(texts))
+        return [len(t.split()) for t in texts]
+
+    samples = chat_windows(turns, count_tokens).cache()
     found = {r["conv_id"]: r for r in digest_conversations(samples).collect()}
-    for conv in (1, 2, None):
+    assert counted.value == len(rows)
+    long = [r for r in samples.collect() if r["conv_id"] == 1]
+    assert len(long) > 50 and all(parse_turns(r["text"])[0] == ("system", "Be kind.") for r in long)
+    for sample in samples.collect():
+        tokens = [len(format_turn(*t)[0].split()) for t in parse_turns(sample["text"])]
+        assert sum(tokens) == sample["n_tokens"]
+        repeated, new = tokens[: sample["n_repeated"]], tokens[sample["n_repeated"] :]
+        assert sum(new) <= 1536 or len(new) == 1
+        assert sum(repeated) <= 512 + len("Be kind.".split()) + 2
+    # Turns before a window are repeated as far as they fit, also before a turn with a window of its own.
+    places = {row[2:]: i for i, row in enumerate(rows[:1300])}
+    for sample in long:
+        own = [places[t] for t in parse_turns(sample["text"])]
+        first = own[sample["n_repeated"]]
+        earlier, left = first, 512
+        while earlier > 0 and (left := left - len(format_turn(*rows[earlier - 1][2:])[0].split())) >= 0:
+            earlier -= 1
+        assert own[: sample["n_repeated"]] == sorted({0, *range(earlier, first)} - {first})
+    for conv in (1, 2, 3, None):
         own = [(r or "", t or "") for c, _, r, t in rows if c == conv]
         said = "".join(t for r, t in own if r == "assistant")
         assert found[conv]["n_turns"] == len(own)
         assert found[conv]["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
         assert (found[conv]["loss_chars"], found[conv]["loss_sha256"]) == (len(said), hashlib.sha256(said.encode()).hexdigest())
+    assert chat_windows(turns.limit(0), count_tokens).count() == 0
