@@ -64,7 +64,7 @@ def word_shapes(text: str | None) -> Counter:
 
 def votes(text: str | None) -> str:
     """One character per labeller; thresholds are shares of words or lines."""
-    words, chars, symbols, dup_lines, repeats, lines, marks, capitals, echoes = text_counts(text)
+    words, chars, symbols, dup_lines, repeats, lines, marks, capitals, echoes, *_ = text_counts(text)
     if not words:
         return BAD + UNSURE * 9
     odd = 1 - sum(n for shape, n in word_shapes(text).items() if shape in PLAIN) / words
@@ -112,7 +112,7 @@ def fit_label_model(patterns: dict[str, int], rounds: int = 200) -> dict[str, fl
 def features(text: str | None) -> tuple[list[int], list[float]]:
     """Hashed features: the share of each word shape (``Ab,`` is ``Aa,``), and how much of the text repeats."""
     shapes = word_shapes(text)
-    words, _, _, dup_lines, repeats, lines, _, _, echoes = text_counts(text)
+    words, _, _, dup_lines, repeats, lines, _, _, echoes, *_ = text_counts(text)
     values: dict[int, float] = {0: 1.0}
     for shape, n in shapes.items():
         at = zlib.crc32(shape) % N_FEATURES

@@ -37,7 +37,7 @@ from eventrank.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_points", "n_capitals", "n_distinct", "n_echoes"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_marks", "n_capitals", "n_echoes", "n_points", "n_distinct"]
 PUNCTUATION = punctuation.encode()
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
@@ -83,10 +83,11 @@ def text_counts(text: str | None) -> tuple[int, ...]:
                     repeated += at + REPEAT_WINDOW - max(at, covered)
                     covered = at + REPEAT_WINDOW
     symbols = len(raw) - len(raw.translate(None, b"#*$%&|<>"))
+    marks = len(raw) - len(raw.translate(None, b"!?\"'()+/:;=@[\\]^_`{}~"))
     points = len(raw) - len(raw.translate(None, PUNCTUATION))
     capitals = len(raw) - len(raw.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
     echoes = sum(map(eq, words, words[1:]))
-    return n, chars, symbols, len(lines) - len(set(lines)), repeated, points, capitals, len(set(words)), echoes
+    return n, chars, symbols, len(lines) - len(set(lines)), repeated, len(lines), marks, capitals, echoes, points, len(set(words))
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
