@@ -4,8 +4,11 @@ Strict patterns with their checks give base spans: mail addresses, IP addresses,
 numbers and phone numbers.  Loose generators propose further spans, many of them wrong
 and some overlapping: long numbers, long tokens, mail addresses in disguise.  Gradient
 boosted trees score each proposal by its format and by the words around it.  They learn
-from a bounded sample of proposals, labelled by whether strict checks confirm them, and
-the score needed is calibrated on a part of the sample that the trees did not see.
+from a bounded sample of proposals.  The labels rest on evidence that the trees do not see:
+check digits, and for secrets the words that introduce them (``token = "..."``).  What is
+confirmed in one place counts wherever the same string occurs.  So the trees learn what a
+secret looks like, and find those that nothing introduces.  The score that each kind needs is
+calibrated on a part of the sample that the trees did not see.
 
 The trees become column expressions, so texts are read once and never shuffled, and all
 of it runs as DataFrame functions.
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrank.llm.tables import StoredTables
@@ -41,7 +44,7 @@ CONTEXT = 24
 # Documents whose proposals the trees learn from, about so many, and the share of proposals kept for calibration.
 TRAINING_ROWS = 20_000
 HELD_OUT = 0.3
-# Of the held-out proposals that reach the score needed, at least this share is confirmed.
+# Of the held-out proposals of a kind that reach the score needed, at least this share is confirmed.
 PRECISION = 0.9
 SEED = 41
 
@@ -119,18 +122,31 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _confirmed(s: Column, base: Column) -> Column:
+    """Whether strict checks, or for secrets the words before them, confirm a proposed span."""
+    named = s["before"].rlike("(token|key|secret|password|passwd|auth|bearer)[^a-z]*$") & s["found"].rlike("[0-9]")
+    restored = F.regexp_replace(s["found"], r"\x20?[\[(](?:at|AT)[\])]\x20?", "@")
+    return (
+        F.exists(base, lambda b: _overlaps(b, s)) | ((s["kind"] == "secret") & named)
+        | ((s["kind"] == "address") & restored.rlike(rf"^{LOCAL}+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*\.[A-Za-z]{{2,}}\.?$"))
+    )
+
+
 def span_features(s: Column) -> list[Column]:
-    """Format and context of a proposed span, as numbers."""
+    """Format and context of a proposed span, as numbers.
+
+    For secrets, what stands right around them is left out, as their labels rest on it.
+    """
     found, before = s["found"], s["before"]
 
     def count(pattern: str) -> Column:
         return F.char_length(F.regexp_replace(found, f"[^{pattern}]", ""))
 
+    number = s["kind"] == "number"
     flags = [
-        s["kind"] == "number", s["kind"] == "secret", found.startswith("+"), found.rlike("^[0-9a-fA-F]+$"),
+        number, s["kind"] == "secret", found.startswith("+"), found.rlike("^[0-9a-fA-F]+$"),
         before.rlike("(phone|tel|call|fax|mobile|cell)[^a-z]*$"), before.rlike("(card|visa|pay|iban|account)[^a-z]*$"),
-        before.rlike("(token|key|secret|password|passwd|auth|bearer)[^a-z]*$"), before.rlike("[=:][^a-z0-9]*$"), before.rlike("[0-9.,$][^a-z]*$"),
-        s["after"].rlike("^[\"']"),
+        number & before.rlike("[=:][^a-z0-9]*$"), number & before.rlike("[0-9.,$][^a-z]*$"), number & s["after"].rlike("^[\"']"),
     ]
     return [F.char_length(found), count("0-9"), count("a-z"), count("A-Z"), count(r"\x20().-"), count(".")] + [f.cast("int") for f in flags]
 
@@ -155,11 +171,10 @@ def train_selector(docs: DataFrame, tables: StoredTables):
     sample = docs.select("text").filter(draw < TRAINING_ROWS / max(1, n_docs))
     rows = sample.select(base_spans(F.col("text")).alias("base"), F.explode(proposed_spans(F.col("text"))).alias("s"))
     s = F.col("s")
-    named = s["before"].rlike("(token|key|secret|password|passwd|auth|bearer)[^a-z]*$") & s["found"].rlike("[0-9]")
-    label = F.exists("base", lambda b: _overlaps(b, s)) | ((s["kind"] == "secret") & named) | (s["kind"] == "address")
+    label = F.max(_confirmed(s, F.col("base"))).over(Window.partitionBy("s.kind", "s.found"))
     names = [f"f{i}" for i in range(len(span_features(s)))]
     rows = rows.select(
-        label.cast("double").alias("label"), (F.pmod(F.xxhash64("s"), F.lit(1000)) < 1000 * HELD_OUT).alias("held_out"),
+        "s.kind", label.cast("double").alias("label"), (F.pmod(F.xxhash64("s"), F.lit(1000)) < 1000 * HELD_OUT).alias("held_out"),
         *[f.cast("double").alias(n) for f, n in zip(span_features(s), names)],
     )
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(tables.store(rows, "proposals"))
@@ -167,23 +182,20 @@ def train_selector(docs: DataFrame, tables: StoredTables):
     if train.select("label").distinct().count() < 2:
         return lambda span: F.lit(False)
     model = GBTClassifier(maxIter=12, maxDepth=3, seed=SEED).fit(train)
-    # The lowest held-out score from which on enough proposals are confirmed.
-    scored = model.transform(rows.filter("held_out")).select(F.round(vector_to_array("rawPrediction")[1] / 2, 3).alias("score"), "label")
-    steps = scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("label").alias("n")).orderBy(F.desc("score")).collect()
-    right = n = 0
-    needed = None
-    for step in steps:
-        right, n = right + step["right"], n + step["n"]
-        if right >= PRECISION * n:
-            needed = step["score"]
-    if needed is None:
+    # For each kind, the lowest held-out score from which on enough proposals are confirmed.
+    scored = model.transform(rows.filter("held_out")).select("kind", F.round(vector_to_array("rawPrediction")[1] / 2, 3).alias("score"), "label")
+    higher = Window.partitionBy("kind").orderBy(F.desc("score"))
+    steps = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("label").alias("n"))
+    steps = steps.select("kind", "score", F.sum("right").over(higher).alias("right"), F.sum("n").over(higher).alias("n"))
+    needed = steps.filter(F.col("right") >= PRECISION * F.col("n")).groupBy("kind").agg(F.min("score")).collect()
+    if not needed:
         return lambda span: F.lit(False)
     trees = list(zip(model.treeWeights, [tree._java_obj.rootNode() for tree in model.trees]))
 
     def select(span: Column) -> Column:
         features = F.array(*[f.cast("double") for f in span_features(span)])
         score = F.aggregate(F.array(features), F.lit(0.0), lambda _, f: sum((_tree_score(root, f) * weight for weight, root in trees), F.lit(0.0)))
-        return score >= needed - 0.0005
+        return F.coalesce(*[F.when(span["kind"] == kind, score >= least - 0.0005) for kind, least in needed], F.lit(False))
 
     return select
 

@@ -145,6 +145,26 @@ def test_trees_add_secrets_and_redaction_covers_all_spans(spark, sf001):
     assert sorted(redacted(odd, StoredTables(spark, "test")).collect(), key=str) == [(1, ""), (None, None)]
 
 
+def test_trees_find_secrets_that_nothing_introduces(spark):
+    draw = random.Random(5)
+
+    def secret() -> str:
+        """Made up: looks like an access token."""
+        return f"{draw.randrange(16**40):040x}"
+
+    def long_word() -> str:
+        return "".join(draw.choice(["ment", "lich", "keit", "tion", "ung"]) for _ in range(7))
+
+    rows = [(i, f'the token = "{secret()}" is set') for i in range(200)] + [(i, f"we say {long_word()} here") for i in range(200, 400)]
+    bare = [(i, f"please log in with {secret()} today") for i in range(400, 420)]
+    docs = spark.createDataFrame(rows + bare, "doc_id long, text string")
+    found = {r["doc_id"]: [s["kind"] for s in r["pii_added"]] for r in with_personal_data(docs, StoredTables(spark, "test")).collect()}
+    planted = {*range(200), *range(400, 420)}
+    added = {doc for doc, kinds in found.items() if kinds}
+    assert len(added & planted) >= 0.95 * len(added)
+    assert len(added & set(range(400, 420))) >= 18 and len(added & set(range(200))) >= 190
+
+
 def test_training_texts_are_bounded_and_the_same_in_every_run(spark, monkeypatch):
     monkeypatch.setattr(quality_model, "TRAINING_ROWS", 100)
     docs = spark.createDataFrame([(f"text {i}",) for i in range(2_000)] + [("copy",)] * 500 + [(None,)], "text string")
