@@ -128,8 +128,8 @@ def id_keyed_conflict_rank(spark: SparkSession, data_dir: str, root: str = "19")
         pairs.select("year", vertex_id("src").alias("src"), vertex_id("dst").alias("dst"), "n"), by=["year"], weight="n"
     )
     names = countries.select("year", F.col("id").alias("country"), vertex_id("id").alias("vertex_id"))
-    named = attach_vertex_names(scores.withColumnRenamed("id", "vertex_id"), names, ["year", "vertex_id"])
-    return rank_positions(named.select("year", "country", "vertex_id", "pagerank"), by=["year"], id_col="country")
+    ranked = attach_vertex_names(scores.withColumnRenamed("id", "vertex_id"), names, ["year", "vertex_id"])
+    return rank_positions(ranked.select("year", "country", "vertex_id", "pagerank"), by=["year"], id_col="country")
 
 
 ID_KEYED_CONFLICT_RANK_SQL = (
