@@ -8,7 +8,7 @@ from datetime import date, datetime
 import duckdb
 import pytest
 
-from eventrank.plans import conflict_patterns
+from eventrank.plans import conflict_patterns, rankings
 from eventrank.schema import WORLD_EVENT_COLUMNS, WORLD_EVENT_SCHEMA
 from tests.helpers import assert_same_rows
 
@@ -60,3 +60,13 @@ def test_countries_that_share_an_id_share_a_vertex(spark, scratch):
     assert ranks["Aa"]["vertex_id"] == ranks["BB"]["vertex_id"] == 2112
     assert ranks["Aa"]["pagerank"] == ranks["BB"]["pagerank"]
     assert sorted(r["ranking"] for r in ranks.values()) == [0, 1, 2]
+
+
+def test_ranks_by_id_equal_ranks_by_name(spark, scratch):
+    names = ["USA", "FRA", "DEU", "USA", "", None]  # none of them share an id
+    events = [(i, 20160101, a, b, "19", 1.0, 1) for i, (a, b) in enumerate((a, b) for a in names for b in names)]
+    folder = store(spark, scratch, events)
+    by_id, by_name = (
+        {(r["year"], r["country"]): r["pagerank"] for r in job(spark, folder).collect()} for job in (conflict_patterns.id_keyed_conflict_rank, rankings.pagerank_all_years)
+    )
+    assert len(by_id) == 3 and by_id == pytest.approx(by_name)
