@@ -47,15 +47,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def static_plans(spark: SparkSession) -> Iterator[None]:
+def static_plans(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
     """Plans the rounds of a loop once and cheaply, then restores the session settings.
 
     For rounds that move a few rows per vertex of a graph.  Adaptive execution would
     re-optimise the whole plan after every stage.  Constraint propagation only adds
     not-null filters here, but grows faster than the plan, and checkpoints hand its
     constraints on to later rounds.  Neither gains anything on data this small.
+
+    Without adaptive execution, every shuffle has as many tasks as the session's number of
+    shuffle partitions, however few its rows; ``partitions`` replaces that number.
     """
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.constraintPropagation.enabled": "false"}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)

@@ -123,6 +123,24 @@ def test_blocs_cooperate_inside(spark, sf0001):
     assert inside > 2 * expected
 
 
+def test_rounds_of_small_graphs_have_few_tasks(spark, scratch):
+    pairs = [("A", "B"), ("B", "C"), ("A", "C"), ("D", "E"), ("E", "F"), ("D", "F"), ("C", "D")]
+    rows = [{"event_id": i, "year": 2016, "actor1_country": a, "actor2_country": b, "goldstein": 1.0, "date_added": dt.datetime(2016, 1, 1)} for i, (a, b) in enumerate(pairs)]
+    world(spark, rows).write.parquet(f"{scratch}/world_events.parquet")
+    context, before = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    context.setJobGroup("blocs", "blocs")
+    try:
+        found = {r["country"]: r["bloc"] for r in cooperation_blocs(spark, scratch).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == dict(zip("ABCDEF", "AAADDD"))
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("blocs") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and all(stage.numTasks < 61 for stage in stages if stage)
+
+
 def test_article_reach_is_close_and_grows_by_updates(spark, sf001, scratch):
     events = read_table(spark, sf001, "world_events")
     for part in (events.where("event_id % 3 = 0"), events.where("event_id % 3 != 0"), events.where("event_id % 3 = 1")):
