@@ -52,17 +52,22 @@ LOWERED = bytes(0x20 if b in b"\t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b f
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all texts, each text followed by ``END``, and the number of tokens of each."""
     data = [text.encode("utf-8", "surrogatepass").translate(LOWERED) for text in texts]
-    joined = b" ".join(data)
-    hashes, starts, at = [], [], 0
+    joined, bounds = b" ".join(data), np.cumsum([len(part) + 1 for part in data], dtype=np.int64)
+    del data
+    found, ends, at, n = [], [], 0, 0
     while at < len(joined):
         end = joined.find(b" ", at + SLICE_BYTES)
         part = joined[at : end if end >= 0 else len(joined)]
-        hashes.append(word_hashes(part))
-        starts.append(word_edges(part)[0] + at)
-        at += len(part)
-    words, starts = np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.concatenate([*starts, np.zeros(0, np.int64)])
-    ends = np.searchsorted(starts, np.cumsum([len(part) + 1 for part in data]))
-    return np.insert(words, ends, END), np.diff(ends, prepend=0) + 1
+        words, starts = word_hashes(part), word_edges(part)[0] + at
+        first, last = np.searchsorted(bounds, [at + 1, at + len(part) + 1])  # the texts that end in this slice
+        own = np.searchsorted(starts, bounds[first:last])
+        found.append(np.insert(words, own, END))
+        ends.append(own + n)
+        at, n = at + len(part), n + len(words)
+    # No space follows the last text.
+    found.append(np.full(len(bounds[-1:]), END))
+    ends.append(np.full(len(bounds[-1:]), n))
+    return np.concatenate(found), np.diff(np.concatenate(ends), prepend=0) + 1
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +80,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         found, sizes = tokens(texts)
-        words, codes, n = np.unique(found, return_inverse=True, return_counts=True)
+        # As np.unique does, in less memory.
+        order = np.argsort(found)
+        found = found[order]
+        first = np.concatenate([[True], found[1:] != found[:-1]])
+        words, n = found[first], np.diff(np.flatnonzero(first), append=len(found))
+        codes = np.empty(len(found), "<u4")
+        codes[order] = np.cumsum(first, dtype=np.uint32) - 1
+        del found, first
         order = np.argsort(-n, kind="stable")
         code = np.empty(len(order), "<u4")
         code[order] = np.arange(len(order))
@@ -102,10 +114,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Block:
-    """A stored block: ``codes`` are places in ``words``, one token after the other, over all its texts."""
+    """A stored block: ``codes`` are places in ``words``, one token after the other, over all its texts.
+
+    Rows may come without ``words`` where only their places count.
+    """
 
     def __init__(self, row: dict):
-        self.words = np.frombuffer(row["words"], np.uint64)
+        self.words = np.frombuffer(row.get("words", b""), np.uint64)
         self.codes = np.frombuffer(row["codes"], np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
         self.sizes = np.array(row["sizes"])
         self.learn = np.repeat(np.array(row["learn"], bool), self.sizes)
@@ -302,7 +317,8 @@ def class_bigram_scores(docs: DataFrame, tables: StoredTables, learn: Column) ->
     def classify(block: pa.Table, found: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         own = Block(row)
-        seen, kinds = np.zeros(len(own.words)), np.full(len(own.words), RARE_CLASS, np.uint8)
+        n_own = int(own.codes.max()) + 1
+        seen, kinds = np.zeros(n_own), np.full(n_own, RARE_CLASS, np.uint8)
         places = found["place"].to_numpy()
         seen[places], kinds[places] = found["n"].to_numpy(), found["class"].to_numpy()
         values = np.vstack([
@@ -316,8 +332,10 @@ def class_bigram_scores(docs: DataFrame, tables: StoredTables, learn: Column) ->
         })
 
     ours = listed.select("block", "place", "word").join(known, "word").select("block", "place", "n", "class")
+    # Hashes hardly compress, so the words stay behind when the blocks move.
+    moving = blocks.select("block", "doc_ids", "learn", "sizes", "codes")
     classified = tables.store(
-        blocks.groupBy("block").cogroup(ours.groupBy("block")).applyInArrow(
+        moving.groupBy("block").cogroup(ours.groupBy("block")).applyInArrow(
             classify, f"doc_ids array<{id_type}>, learn array<boolean>, sizes array<int>, classes binary, n_known array<long>, base array<double>, words array<double>"
         ),
         "classified",
