@@ -4,18 +4,21 @@ Strict patterns with their checks give base spans: mail addresses, IP addresses,
 numbers and phone numbers.  Loose generators propose further spans, many of them wrong
 and some overlapping: long numbers, long tokens, mail addresses in disguise.  Gradient
 boosted trees score each proposal by its format and by the words around it.  They learn
-from a bounded sample of proposals.  The labels rest on evidence that the trees do not see:
+from the proposals of all texts.  The labels rest on evidence that the trees do not see:
 check digits, and for secrets the words that introduce them (``token = "..."``).  What is
 confirmed in one place counts wherever the same string occurs.  So the trees learn what a
 secret looks like, and find those that nothing introduces.  The score that each kind needs is
-calibrated on a part of the sample that the trees did not see.
+calibrated on a part of the proposals that the trees did not see.
 
-The trees become column expressions, so texts are read once and never shuffled, and all
-of it runs as DataFrame functions.
+Proposals that look the same to the trees become one row with a weight, so the training
+table stays small.  The trees become column expressions, so texts are read twice, to learn
+and to search, and never shuffled, and all of it runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,8 +44,7 @@ PROPOSALS = {
     "address": (r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9.-]{2,255}", r"[\[(](?:at|AT)[\])]"),
 }
 CONTEXT = 24
-# Documents whose proposals the trees learn from, about so many, and the share of proposals kept for calibration.
-TRAINING_ROWS = 20_000
+# The share of proposals kept for calibration.
 HELD_OUT = 0.3
 # Of the held-out proposals of a kind that reach the score needed, at least this share is confirmed.
 PRECISION = 0.9
@@ -166,26 +168,29 @@ def train_selector(docs: DataFrame, tables: StoredTables):
 
     Without both confirmed and unconfirmed proposals there is nothing to learn, and no span is added.
     """
-    n_docs = docs.count()
-    draw = F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = docs.select("text").filter(draw < TRAINING_ROWS / max(1, n_docs))
-    rows = sample.select(base_spans(F.col("text")).alias("base"), F.explode(proposed_spans(F.col("text"))).alias("s"))
+    proposals = docs.select(base_spans(F.col("text")).alias("base"), F.explode(proposed_spans(F.col("text"))).alias("s"))
     s = F.col("s")
-    label = F.max(_confirmed(s, F.col("base"))).over(Window.partitionBy("s.kind", "s.found"))
     names = [f"f{i}" for i in range(len(span_features(s)))]
-    rows = rows.select(
-        "s.kind", label.cast("double").alias("label"), (F.pmod(F.xxhash64("s"), F.lit(1000)) < 1000 * HELD_OUT).alias("held_out"),
+    proposals = proposals.select(
+        "s.kind", "s.found", _confirmed(s, F.col("base")).alias("confirmed"), (F.pmod(F.xxhash64("s"), F.lit(1000)) < 1000 * HELD_OUT).alias("held_out"),
         *[f.cast("double").alias(n) for f, n in zip(span_features(s), names)],
     )
+    # Only a few rows are left of each string, however often it occurs, before its places are compared.
+    strings = proposals.groupBy("kind", "found", "held_out", *names).agg(F.max("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("n"))
+    label = F.max("confirmed").over(Window.partitionBy("kind", "found")).cast("double")
+    looks = ["kind", "held_out", "label", *names]
+    rows = strings.withColumn("label", label).groupBy(*looks).agg(F.sum("n").cast("double").alias("weight")).sortWithinPartitions(*looks)
     rows = VectorAssembler(inputCols=names, outputCol="features").transform(tables.store(rows, "proposals"))
     train = rows.filter("not held_out")
     if train.select("label").distinct().count() < 2:
         return lambda span: F.lit(False)
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=SEED).fit(train)
+    # Spark looks for places to split among the square of maxBins rows, so this many bins make it look at all.
+    bins = max(32, math.isqrt(train.count()) + 1)
+    model = GBTClassifier(maxIter=12, maxDepth=3, maxBins=bins, weightCol="weight", seed=SEED).fit(train)
     # For each kind, the lowest held-out score from which on enough proposals are confirmed.
-    scored = model.transform(rows.filter("held_out")).select("kind", F.round(vector_to_array("rawPrediction")[1] / 2, 3).alias("score"), "label")
+    scored = model.transform(rows.filter("held_out")).select("kind", F.round(vector_to_array("rawPrediction")[1] / 2, 3).alias("score"), "label", "weight")
     higher = Window.partitionBy("kind").orderBy(F.desc("score"))
-    steps = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("label").alias("n"))
+    steps = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n"))
     steps = steps.select("kind", "score", F.sum("right").over(higher).alias("right"), F.sum("n").over(higher).alias("n"))
     needed = steps.filter(F.col("right") >= PRECISION * F.col("n")).groupBy("kind").agg(F.min("score")).collect()
     if not needed:

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from eventrank.llm import quality_model, quality_rules, source_mix
-from eventrank.llm.personal_data import base_spans, redacted, with_personal_data
+from eventrank.llm.personal_data import base_spans, redacted, train_selector, with_personal_data
 from eventrank.llm.tables import StoredTables
 from eventrank.sources.tables import read_table
 
@@ -165,6 +165,15 @@ def test_trees_find_secrets_that_nothing_introduces(spark):
     assert len(added & set(range(400, 420))) >= 18 and len(added & set(range(200))) >= 190
 
 
+def test_trees_learn_from_the_proposals_of_all_texts(spark):
+    tables = StoredTables(spark, "test")
+    # Made up: strings shaped like access tokens, every other one introduced as such.
+    text = F.concat(F.when(F.col("id") % 2 == 0, "token = ").otherwise("see "), F.sha1(F.col("id").cast("string")))
+    train_selector(spark.range(30_000).select(text.alias("text")), tables)
+    proposals = spark.read.parquet(f"{tables.root}/proposals").where("f1 + f2 = 40 and kind = 'secret'")
+    assert proposals.agg(F.sum("weight")).first()[0] == 30_000
+
+
 def test_training_texts_are_bounded_and_the_same_in_every_run(spark, monkeypatch):
     monkeypatch.setattr(quality_model, "TRAINING_ROWS", 100)
     docs = spark.createDataFrame([(f"text {i}",) for i in range(2_000)] + [("copy",)] * 500 + [(None,)], "text string")
